@@ -172,9 +172,13 @@ def ccda_narrative_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ccda_demographics(parsed: DataFrame) -> DataFrame:
-    """One demographics row per parsed document, from its patientRole header."""
+def ccda_demographics(parsed: DataFrame, with_patient_id: bool = False) -> DataFrame:
+    """One demographics row per parsed document, from its patientRole header.
+
+    ``with_patient_id`` adds the document's chosen patient identifier, so callers
+    need no join back to :func:`ccda_identifiers`."""
     d = "demographics"
+    extra = [F.col("patient_id")] if with_patient_id else []
     return parsed_only(parsed).select(
         F.col("file_name").alias("doc_id"),
         F.col(f"{d}.street_address_line").alias("street_address_line"),
@@ -193,6 +197,7 @@ def ccda_demographics(parsed: DataFrame) -> DataFrame:
         F.col(f"{d}.language_code").alias("language_code"),
         F.col(f"{d}.given_name").alias("given_name"),
         F.col(f"{d}.family_name").alias("family_name"),
+        *extra,
     )
 
 

@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Constraint propagation re-derives predicates through every aliased column;
+    # on wide segment projections it dominates planning time and adds nothing.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Smaller Arrow batches bound the memory of the C-CDA parse (documents are large).
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 
