@@ -279,3 +279,33 @@ def ade_summary(history: DataFrame, rates: DataFrame, top: DataFrame) -> DataFra
         F.coalesce(F.transform(F.col("_t"), lambda x: x["agent_norm"]), F.array().cast("array<string>"))
         .alias("top_agents"),
     )
+
+
+# Reference statement of allergen_standardize for an SQL engine with the raw
+# tables registered as ``hl7_lines`` and ``allergen_lookup``.
+ALLERGEN_STANDARDIZE_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT filename, CAST(file_row_number AS BIGINT) AS file_row_number,
+         regexp_replace(line, '\r$', '') AS line, load_ts FROM hl7_lines
+), a AS (
+  SELECT filename, file_row_number, split_part(line, '|', 2) AS set_id,
+         split_part(split_part(line, '|', 4), '^', 2) AS allergen_text
+  FROM d WHERE split_part(line, '|', 1) = 'AL1'
+), k AS (
+  SELECT lower(trim(iuis_code_text)) AS k,
+         arg_min(normalized_display, iuis_code_text) AS normalized_display,
+         arg_min(standard_system, iuis_code_text) AS standard_system,
+         arg_min(standard_code, iuis_code_text) AS standard_code
+  FROM allergen_lookup GROUP BY 1
+)
+SELECT a.set_id, a.filename, a.file_row_number, a.allergen_text,
+       coalesce(k.normalized_display,
+         CASE WHEN lower(a.allergen_text) LIKE 'der f%' OR lower(a.allergen_text) LIKE 'der p%' THEN 'house dust mite'
+              WHEN lower(a.allergen_text) LIKE 'ara h%' THEN 'peanut'
+              WHEN lower(a.allergen_text) LIKE 'can f%' THEN 'animal dander'
+              WHEN lower(a.allergen_text) LIKE 'jug r%' OR lower(a.allergen_text) LIKE 'che a%' THEN 'tree nut'
+              WHEN lower(a.allergen_text) LIKE 'pen n%' THEN 'mold'
+              ELSE 'Allergy to substance (finding)' END) AS normalized_display,
+       k.standard_system, k.standard_code
+FROM a LEFT JOIN k ON lower(trim(a.allergen_text)) = k.k
+"""

@@ -140,3 +140,26 @@ def csv_file_report(lines: DataFrame) -> DataFrame:
         .cast("long").alias("long_rows"),
     ).select("filename", entity_of(F.col("filename")).alias("entity"), "expected_columns", "data_rows",
              "short_rows", "long_rows")
+
+
+# Reference statement of the per-file CSV report for an SQL engine with the two
+# extract tables registered as ``csv_lines`` and ``csv_master_lines``.
+CSV_FILE_REPORT_SQL = r"""
+WITH l AS (SELECT * FROM csv_lines UNION ALL SELECT * FROM csv_master_lines),
+h AS (
+  SELECT filename, max(len(string_split(line, ','))) AS expected_columns FROM l WHERE row_number = 1 GROUP BY filename
+),
+d AS (
+  SELECT filename, len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1)) AS n
+  FROM l WHERE row_number > 1 AND trim(line) <> ''
+),
+f AS (SELECT DISTINCT filename FROM l)
+SELECT f.filename,
+       regexp_replace(regexp_extract(f.filename, '[^/]*$'), '(?i)\.csv$', '') AS entity,
+       CAST(h.expected_columns AS INTEGER) AS expected_columns,
+       CAST(count(d.n) AS BIGINT) AS data_rows,
+       CAST(count(*) FILTER (WHERE d.n < h.expected_columns) AS BIGINT) AS short_rows,
+       CAST(count(*) FILTER (WHERE d.n > h.expected_columns) AS BIGINT) AS long_rows
+FROM f LEFT JOIN h USING (filename) LEFT JOIN d USING (filename)
+GROUP BY f.filename, h.expected_columns
+"""

@@ -389,3 +389,24 @@ def hl7_segments(msg_lines: DataFrame, segment: str, patients: DataFrame | None
     return projected.join(
         pats.select("filename", "message_id", "patient_id"), ["filename", "message_id"], "left"
     ).select("filename", "file_row_number", "message_id", *[name for name, _ in layout], "patient_id")
+
+
+# Reference statement of hl7_message_lines for an SQL engine with the raw table
+# registered as ``hl7_lines`` (used by the tests to check the Spark operator).
+HL7_MESSAGE_LINES_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT filename, CAST(file_row_number AS BIGINT) AS file_row_number, line, load_ts FROM hl7_lines
+), s AS (
+  SELECT filename, file_row_number, regexp_replace(line, '\r$', '') AS line, load_ts FROM d
+), t AS (
+  SELECT *, split_part(line, '|', 1) AS segment_type,
+         CASE WHEN split_part(line, '|', 1) = 'MSH' THEN split_part(line, '|', 10) END AS msh_id
+  FROM s
+)
+SELECT filename, file_row_number, segment_type,
+       last_value(msh_id IGNORE NULLS) OVER (
+         PARTITION BY filename ORDER BY file_row_number
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS message_id,
+       line, load_ts
+FROM t
+"""

@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, csv_bronze, hl7, silver
+from clinarc.session import scratch_path
 from clinarc.sources.landing import load_raw
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder below the shared checkpoint
+    folder and read it from there.
 
-    Used for the shared Bronze intermediates (HL7 message lines, the C-CDA
-    parse) that many downstream branches read: the expensive work runs once,
-    and a lost executor later re-reads the checkpoint instead of recomputing
-    from raw text.  Without ``spark.checkpoint.dir`` the plan stays lazy."""
-    if df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        return df.checkpoint(eager=True)
-    return df
+    Used for the shared Bronze intermediates (HL7 message lines and segments,
+    the C-CDA parse) that many downstream branches read: the expensive work runs
+    once, a lost executor later re-reads the stored table instead of recomputing
+    from raw text, and downstream plans start from a plain scan.  Without
+    ``spark.checkpoint.dir`` the plan stays lazy."""
+    spark = df.sparkSession
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return df
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class Feeds:
@@ -51,7 +57,7 @@ class Feeds:
     # ------------------------------------------------------------ HL7
     @cached_property
     def hl7_message_lines(self) -> DataFrame:
-        return materialize(hl7.hl7_message_lines(self.raw("hl7_lines")))
+        return materialize(hl7.hl7_message_lines(self.raw("hl7_lines")), "hl7_message_lines")
 
     @cached_property
     def hl7_patients(self) -> DataFrame:
@@ -63,7 +69,7 @@ class Feeds:
         their optimization small."""
         if segment not in self._segments:
             self._segments[segment] = materialize(
-                hl7.hl7_segments(self.hl7_message_lines, segment, self.hl7_patients))
+                hl7.hl7_segments(self.hl7_message_lines, segment, self.hl7_patients), f"hl7_{segment.lower()}")
         return self._segments[segment]
 
     @cached_property
@@ -99,7 +105,7 @@ class Feeds:
     # ------------------------------------------------------------ C-CDA
     @cached_property
     def ccda_parsed(self) -> DataFrame:
-        return materialize(ccda.ccda_parse_documents(self.raw("ccda_documents")))
+        return materialize(ccda.ccda_parse_documents(self.raw("ccda_documents")), "ccda_parsed")
 
     def ccda_domain(self, domain: str) -> DataFrame:
         return ccda.ccda_domain(self.ccda_parsed, domain)

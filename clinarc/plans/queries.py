@@ -463,3 +463,118 @@ def dq_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return (quality.dq_crosswalk(f.provider_crosswalk, "provider")
             .unionByName(quality.dq_crosswalk(f.facility_crosswalk, "facility"))
             .unionByName(quality.dq_crosswalk(f.payer_crosswalk, "payer")))
+
+
+# ------------------------------------------------------------------ jobs and streams
+# These run a job or a stream end to end in a fresh folder below the session's
+# spark.checkpoint.dir and return the job's headline table read back.
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    from clinarc.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def hl7_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land HL7 lines: message index (returned), segment tables, quarantine."""
+    from clinarc.plans import jobs
+
+    return jobs.hl7_batch_ingest(spark, root, _run_dir(spark, "hl7_batch_ingest"))
+
+
+def ccda_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land C-CDA documents: eleven domain tables, then the manifest (returned)."""
+    from clinarc.plans import jobs
+
+    return jobs.ccda_batch_ingest(spark, root, _run_dir(spark, "ccda_batch_ingest"))
+
+
+def csv_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land CSV extracts: one Bronze table per entity, plus the file report (returned)."""
+    from clinarc.plans import jobs
+
+    return jobs.csv_batch_ingest(spark, root, _run_dir(spark, "csv_batch_ingest"))
+
+
+def readmission_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission fact (returned) and patient dimension."""
+    from clinarc.plans import jobs
+
+    return jobs.readmission_batch(spark, root, _run_dir(spark, "readmission_batch"))
+
+
+def followup_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Follow-up marts; returns the monthly mart."""
+    from clinarc.plans import jobs
+
+    return jobs.followup_batch(spark, root, _run_dir(spark, "followup_batch"))
+
+
+def ade_batch(spark: SparkSession, root: str) -> DataFrame:
+    """ADE marts; returns the monthly rates."""
+    from clinarc.plans import jobs
+
+    return jobs.ade_batch(spark, root, _run_dir(spark, "ade_batch"))
+
+
+def immunization_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Immunization marts; returns the coverage mart."""
+    from clinarc.plans import jobs
+
+    return jobs.immunization_batch(spark, root, _run_dir(spark, "immunization_batch"))
+
+
+def medication_error_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Medication-error marts; returns errors per 1,000 members."""
+    from clinarc.plans import jobs
+
+    return jobs.medication_error_batch(spark, root, _run_dir(spark, "medication_error_batch"))
+
+
+def allergy_clustered_write(spark: SparkSession, root: str) -> DataFrame:
+    """Silver allergy written clustered by patient and event time, read back."""
+    from clinarc.plans import jobs
+
+    return jobs.allergy_clustered_write(spark, root, _run_dir(spark, "allergy_clustered_write"))
+
+
+def patient_silver_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Silver patients merged field by field into a new stored snapshot."""
+    from clinarc.plans import jobs
+
+    return jobs.patient_silver_merge(spark, root, _run_dir(spark, "patient_silver_merge"))
+
+
+def hl7_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the HL7 landing table through the incremental ingest; returns the message index."""
+    from clinarc.streaming import ingest
+
+    out = _run_dir(spark, "hl7_stream_ingest")
+    ingest.hl7_stream_ingest(spark, f"{root}/hl7_lines.parquet", out, f"{out}/_checkpoint").awaitTermination()
+    return ingest.read_table(spark, f"{out}/message_index")
+
+
+def ccda_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the C-CDA landing table through the incremental ingest; returns the manifest."""
+    from clinarc.streaming import ingest
+
+    out = _run_dir(spark, "ccda_stream_ingest")
+    ingest.ccda_stream_ingest(spark, f"{root}/ccda_documents.parquet", out, f"{out}/_checkpoint").awaitTermination()
+    return ingest.read_table(spark, f"{out}/manifest")
+
+
+def silver_followup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw feeds into Silver follow-up tables; returns the notifications."""
+    from clinarc.streaming import refresh
+
+    names = ("hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines")
+    return refresh.silver_followup_stream(spark, {n: f"{root}/{n}.parquet" for n in names},
+                                          _run_dir(spark, "silver_followup_stream"))
+
+
+def gold_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the Gold marts as HL7 lines arrive; returns the refresh log."""
+    from clinarc.streaming import refresh
+
+    return refresh.gold_refresh_stream(spark, root, f"{root}/hl7_lines.parquet", _run_dir(spark, "gold_refresh_stream"))
