@@ -551,7 +551,7 @@ def hl7_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     from clinarc.streaming import ingest
 
     out = _run_dir(spark, "hl7_stream_ingest")
-    ingest.hl7_stream_ingest(spark, f"{root}/hl7_lines.parquet", out, f"{out}/_checkpoint").awaitTermination()
+    ingest.hl7_stream_ingest(spark, root, out, f"{out}/_checkpoint", glob="hl7_lines.parquet").awaitTermination()
     return ingest.read_table(spark, f"{out}/message_index")
 
 
@@ -560,7 +560,8 @@ def ccda_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     from clinarc.streaming import ingest
 
     out = _run_dir(spark, "ccda_stream_ingest")
-    ingest.ccda_stream_ingest(spark, f"{root}/ccda_documents.parquet", out, f"{out}/_checkpoint").awaitTermination()
+    ingest.ccda_stream_ingest(spark, root, out, f"{out}/_checkpoint",
+                             glob="ccda_documents.parquet").awaitTermination()
     return ingest.read_table(spark, f"{out}/manifest")
 
 
@@ -569,7 +570,7 @@ def silver_followup_stream(spark: SparkSession, root: str) -> DataFrame:
     from clinarc.streaming import refresh
 
     names = ("hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines")
-    return refresh.silver_followup_stream(spark, {n: f"{root}/{n}.parquet" for n in names},
+    return refresh.silver_followup_stream(spark, {n: (root, f"{n}.parquet") for n in names},
                                           _run_dir(spark, "silver_followup_stream"))
 
 
@@ -577,4 +578,4 @@ def gold_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the Gold marts as HL7 lines arrive; returns the refresh log."""
     from clinarc.streaming import refresh
 
-    return refresh.gold_refresh_stream(spark, root, f"{root}/hl7_lines.parquet", _run_dir(spark, "gold_refresh_stream"))
+    return refresh.gold_refresh_stream(spark, root, (root, "hl7_lines.parquet"), _run_dir(spark, "gold_refresh_stream"))

@@ -42,11 +42,19 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def hl7_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+def _source(spark: SparkSession, schema, source: str, glob: str, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def hl7_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str = "*.parquet",
                       buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
-    """Land newly arrived HL7 lines (Parquet files of ``hl7_lines`` rows under
-    ``source``) and keep the message index and the eleven segment tables current.
+    """Land newly arrived HL7 lines (Parquet files of ``hl7_lines`` rows in the
+    folder ``source`` whose names match ``glob``) and keep the message index and
+    the eleven segment tables current.
 
     Returns the started streaming query; with ``available_now`` it stops by
     itself once every file present at start has been processed."""
@@ -72,16 +80,13 @@ def hl7_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: st
         _replace_buckets(hl7.hl7_message_index(msg).withColumn("bucket", file_bucket("filename", buckets)),
                          f"{out}/message_index")
 
-    reader = spark.readStream.schema(HL7_LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = _source(spark, HL7_LINES_SCHEMA, source, glob, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str = "*.parquet",
                        buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
                        available_now: bool = True):
     """Process newly appended C-CDA documents: a file seen again with a later load
@@ -106,10 +111,7 @@ def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
         _replace_buckets(ccda.ccda_manifest(parsed).withColumn("bucket", file_bucket("file_name", buckets)),
                          f"{out}/manifest")
 
-    reader = spark.readStream.schema(CCDA_DOCUMENTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = _source(spark, CCDA_DOCUMENTS_SCHEMA, source, glob, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

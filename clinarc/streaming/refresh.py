@@ -55,24 +55,26 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_row_hash", "_occurrence")
 
 
-def _landing_stream(spark: SparkSession, name: str, source: str, bronze: str, checkpoint: str,
+def _landing_stream(spark: SparkSession, name: str, source: tuple[str, str], bronze: str, checkpoint: str,
                     after: Callable[[], None], available_now: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(bronze))
         after()
 
-    w = spark.readStream.schema(_SCHEMAS[name]).parquet(source).writeStream.foreachBatch(process)
+    folder, glob = source
+    w = (spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", glob).parquet(folder)
+         .writeStream.foreachBatch(process))
     w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def silver_followup_stream(spark: SparkSession, sources: dict[str, str], out: str,
+def silver_followup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], out: str,
                            available_now: bool = True) -> DataFrame:
     """Stream the raw feeds in ``sources`` (hl7_lines, ccda_documents, csv_lines,
-    csv_master_lines -> Parquet source paths) into Bronze and keep the Silver
-    follow-up tables appended.  Returns the stored notifications."""
+    csv_master_lines -> (landing folder, file-name glob)) into Bronze and keep
+    the Silver follow-up tables appended.  Returns the stored notifications."""
     bronze = {n: f"{out}/bronze/{n}" for n in sources}
 
     def refresh() -> None:
@@ -100,10 +102,10 @@ GOLD_MARTS: dict[str, tuple[Callable, dt.timedelta]] = {
 }
 
 
-def gold_refresh_stream(spark: SparkSession, root: str, change_source: str, out: str,
+def gold_refresh_stream(spark: SparkSession, root: str, change_source: tuple[str, str], out: str,
                         marts: dict[str, tuple[Callable, dt.timedelta]] | None = None,
                         available_now: bool = True) -> DataFrame:
-    """Refresh Gold marts as HL7 lines arrive on ``change_source``.
+    """Refresh Gold marts as HL7 lines arrive on ``change_source`` (folder, glob).
 
     The data time of a batch is its latest ``load_ts``; a mart is rebuilt when it
     was never built or the data time has advanced by at least its target lag
@@ -131,7 +133,9 @@ def gold_refresh_stream(spark: SparkSession, root: str, change_source: str, out:
             spark.createDataFrame(rows, "mart string, batch_id long, data_time timestamp_ntz").write.mode(
                 "append").parquet(log)
 
-    w = spark.readStream.schema(HL7_LINES_SCHEMA).parquet(change_source).writeStream.foreachBatch(process)
+    folder, glob = change_source
+    w = (spark.readStream.schema(HL7_LINES_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+         .writeStream.foreachBatch(process))
     w = w.option("checkpointLocation", f"{out}/_checkpoint")
     w = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")).start()
     if available_now:
