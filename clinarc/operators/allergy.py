@@ -157,9 +157,9 @@ def ade_events(allergy: DataFrame) -> DataFrame:
     """Dated allergy rows with severity bucket, normalized agent and drug flag;
     one row per (patient, day, agent): the latest, ties by source, code, display."""
     sev = F.upper(F.col("severity"))
-    agent = F.trim(F.regexp_replace(
+    agent = F.regexp_replace(
         F.upper(F.coalesce(F.col("standard_display"), F.col("display_group"), F.col("code"), F.lit("UNKNOWN"))),
-        r"\s*\((SUBSTANCE|ORGANISM|FINDING)\)\s*", ""))
+        r"\s*\((SUBSTANCE|ORGANISM|FINDING)\)\s*", "")
     sd_up = F.upper(F.col("standard_display"))
     drug_name = None
     for d in DRUG_NAMES:

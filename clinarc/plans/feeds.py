@@ -44,6 +44,11 @@ class Feeds:
     streaming micro-batch) through ``overrides``."""
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+        # Segment tables project dozens of aliased columns from one split line;
+        # constraint propagation would re-derive predicates through every alias
+        # of every join above them, which costs seconds of planning per query
+        # and infers nothing useful here.
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
         self.spark = spark
         self.root = root
         self._overrides = dict(overrides or {})
@@ -64,12 +69,9 @@ class Feeds:
         return hl7.hl7_message_patients(self.hl7_message_lines)
 
     def hl7_segment(self, segment: str) -> DataFrame:
-        """One segment table, materialized once per object: several Silver
-        tables read it, and starting their plans from the stored table keeps
-        their optimization small."""
+        """One segment table over the stored message lines (built once per object)."""
         if segment not in self._segments:
-            self._segments[segment] = materialize(
-                hl7.hl7_segments(self.hl7_message_lines, segment, self.hl7_patients), f"hl7_{segment.lower()}")
+            self._segments[segment] = hl7.hl7_segments(self.hl7_message_lines, segment, self.hl7_patients)
         return self._segments[segment]
 
     @cached_property
