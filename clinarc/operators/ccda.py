@@ -36,8 +36,8 @@ def parsed_schema() -> T.StructType:
                           T.StructField("cells", T.ArrayType(_S))])
     demo_t = T.StructType([T.StructField(n, _S) for n in ccda_parse.DEMOGRAPHIC_FIELDS])
     return T.StructType(
-        [T.StructField(n, _S) for n in ("file_name", "status", "reason", "header_md5", "document_id_ext",
-                                        "document_id_root")]
+        [T.StructField("file_name", _S), T.StructField("load_ts", T.TimestampNTZType())]
+        + [T.StructField(n, _S) for n in ("status", "reason", "header_md5", "document_id_ext", "document_id_root")]
         + [T.StructField("patient_ids", T.ArrayType(id_t)), T.StructField("sections", T.ArrayType(sec_t))]
         + [T.StructField(d, T.ArrayType(_spark_struct(f))) for d, f in ccda_parse.DOMAIN_FIELDS.items()]
         + [T.StructField("narrative", T.ArrayType(nar_t)), T.StructField("demographics", demo_t)]
@@ -64,7 +64,7 @@ def ccda_parse_documents(docs: DataFrame) -> DataFrame:
     Returns one row per file_name with ``status`` (parsed / rejected / failed),
     ``reason``, ``load_ts``, the chosen identifiers and one array per domain."""
     latest = ccda_latest(docs)
-    parsed = latest.select("file_name", "doc").mapInArrow(ccda_parse.parse_batches, parsed_schema())
+    parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(ccda_parse.parse_batches, parsed_schema())
     ids = F.col("patient_ids")
     with_auth = F.filter(ids, lambda x: _nonempty(x["extension"]) & _nonempty(x["authority"]))
     with_ext = F.filter(ids, lambda x: _nonempty(x["extension"]))
@@ -102,10 +102,9 @@ def ccda_parse_documents(docs: DataFrame) -> DataFrame:
         *DOMAINS,
         "narrative",
         "demographics",
+        "load_ts",
     )
-    # load_ts travels beside the parse through a narrow join on the same
-    # file_name partitioning produced by ccda_latest.
-    return out.join(latest.select("file_name", "load_ts"), "file_name")
+    return out
 
 
 def parsed_only(parsed: DataFrame) -> DataFrame:
