@@ -9,6 +9,7 @@ result is one row per file holding arrays per domain.  Everything after that
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,9 @@ def ccda_parse_documents(docs: DataFrame) -> DataFrame:
     Returns one row per file_name with ``status`` (parsed / rejected / failed),
     ``reason``, ``load_ts``, the chosen identifiers and one array per domain."""
     latest = ccda_latest(docs)
+    # Ship the parser by value, so executors need no copy of this package on
+    # their Python path (only the standard library and pyarrow).
+    cloudpickle.register_pickle_by_value(ccda_parse)
     parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(ccda_parse.parse_batches, parsed_schema())
     ids = F.col("patient_ids")
     with_auth = F.filter(ids, lambda x: _nonempty(x["extension"]) & _nonempty(x["authority"]))

@@ -31,7 +31,8 @@ def followup_first_contact(notifs: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def readmit_48h(enc: DataFrame, hours: int = FOLLOW_UP_HOURS) -> DataFrame:
     """Same-patient encounter pairs (a, b): b admitted after a's discharge within
-    ``hours`` hour boundaries.  Identical encounter rows count once."""
+    ``hours`` hour boundaries.  Identical encounter rows count once, and a pair
+    is one row however many encounter rows share its identifying columns."""
     e = enc.distinct()
     a = e.where(F.col("discharge_ts").isNotNull())
     b = e.where(F.col("admit_ts").isNotNull())
@@ -43,7 +44,7 @@ def readmit_48h(enc: DataFrame, hours: int = FOLLOW_UP_HOURS) -> DataFrame:
         F.col("a.mpi_id").alias("mpi_id"), F.col("a.encounter_id").alias("encounter_id"),
         F.col("a.discharge_ts").alias("discharge_ts"), F.col("b.encounter_id").alias("readmit_encounter_id"),
         F.col("b.admit_ts").alias("readmit_admit_ts"),
-    )
+    ).distinct()
 
 
 def followup_kpi_encounter(first: DataFrame, readmits: DataFrame, hours: int = FOLLOW_UP_HOURS) -> DataFrame:

@@ -18,7 +18,7 @@ from clinarc.session import scratch_path
 from clinarc.sources.landing import load_raw
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder below the shared checkpoint
     folder and read it from there.
 
@@ -31,7 +31,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if not spark.conf.get("spark.checkpoint.dir", None):
         return df
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    (df.sortWithinPartitions(*sort_within) if sort_within else df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -62,7 +62,10 @@ class Feeds:
     # ------------------------------------------------------------ HL7
     @cached_property
     def hl7_message_lines(self) -> DataFrame:
-        return materialize(hl7.hl7_message_lines(self.raw("hl7_lines")), "hl7_message_lines")
+        # Sorted by segment type inside each file, so every segment table's scan
+        # skips the row groups of other segment types via Parquet statistics.
+        return materialize(hl7.hl7_message_lines(self.raw("hl7_lines")), "hl7_message_lines",
+                           sort_within=["segment_type", "filename", "file_row_number"])
 
     @cached_property
     def hl7_patients(self) -> DataFrame:
