@@ -29,48 +29,48 @@ def epoch_micros(ts: Column) -> Column:
 
 
 def next_event(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-               picks: dict[str, Column], strict: bool) -> DataFrame:
+               picks: dict[str, Column], strict: bool, null_salts: int = 1024) -> DataFrame:
     """Left rows (all kept, repeats included) plus, per name in ``picks``, the
     minimum of that expression over right rows with the same ``key`` and
     ``right_ts > left_ts`` (``strict``) or ``>=``.  Expressions are evaluated on
     right rows; NULL values are ignored; no candidate gives NULL.  Structs are
-    allowed, so "earliest, then by type" is one pick."""
+    allowed, so "earliest, then by type" is one pick.
+
+    Both inputs are scanned and shuffled once, on (key, day).  The per-day
+    minima come from that same partitioning, and only the small per-(key, day)
+    carry table is shuffled again.  Left rows with a NULL key or time cannot
+    match; they travel in the same union under a salted day so they never pile
+    up in one task."""
     names = list(picks)
     lcols = left.columns
-    valid = F.col(key).isNotNull() & F.col(left_ts).isNotNull()
-    l_ok = left.where(valid)
-    l_bad = left.where(~valid | F.col(key).isNull() | F.col(left_ts).isNull())
+    l_struct = left.select(F.struct(*lcols)).schema[0].dataType
 
     r = right.where(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
         F.col(key).alias("_k"), F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
-        F.lit(None).cast(l_ok.select(F.struct(*lcols)).schema[0].dataType).alias("_l"),
-        *[picks[n].alias(n) for n in names],
+        F.lit(None).cast(l_struct).alias("_l"), *[picks[n].alias(n) for n in names],
     )
     pick_types = {f.name: f.dataType for f in r.schema.fields if f.name in names}
-    lft = l_ok.select(
-        F.col(key).alias("_k"), F.col(left_ts).alias("_t"), F.lit(1).alias("_side"), F.struct(*lcols).alias("_l"),
-        *[F.lit(None).cast(pick_types[n]).alias(n) for n in names],
+    ok = F.col(key).isNotNull() & F.col(left_ts).isNotNull()
+    lft = left.select(
+        F.when(ok, F.col(key)).alias("_k"), F.when(ok, F.col(left_ts)).alias("_t"), F.lit(1).alias("_side"),
+        F.struct(*lcols).alias("_l"), *[F.lit(None).cast(pick_types[n]).alias(n) for n in names],
     )
-    ev = r.unionByName(lft).withColumn("_day", epoch_day(F.col("_t"))).withColumn("_us", epoch_micros(F.col("_t")))
+    ev = r.unionByName(lft)
+    ev = ev.withColumn(
+        "_day", F.when(F.col("_k").isNotNull(), epoch_day(F.col("_t")))
+        .otherwise(-1 - F.pmod(F.xxhash64("_l"), F.lit(null_salts)).cast("int"))
+    ).withColumn("_us", F.coalesce(epoch_micros(F.col("_t")), F.lit(0).cast("long")))
 
     same_day = Window.partitionBy("_k", "_day").orderBy("_us").rangeBetween(1 if strict else 0,
                                                                            Window.unboundedFollowing)
-    in_day = ev.select("_k", "_day", "_side", "_l", *[F.min(n).over(same_day).alias(f"_in_{n}") for n in names])
-
-    per_day = r.withColumn("_day", epoch_day(F.col("_t"))).groupBy("_k", "_day").agg(
+    in_day = ev.select("_k", "_day", "_side", "_l", *names,
+                       *[F.min(n).over(same_day).alias(f"_in_{n}") for n in names])
+    per_day = in_day.where(F.col("_k").isNotNull()).groupBy("_k", "_day").agg(
         *[F.min(n).alias(f"_dmin_{n}") for n in names])
-    days = lft.select("_k", epoch_day(F.col("_t")).alias("_day")).distinct()
     later = Window.partitionBy("_k").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
-    carry = (
-        days.unionByName(per_day.select("_k", "_day")).distinct()
-        .join(per_day, ["_k", "_day"], "left")
-        .select("_k", "_day", *[F.min(f"_dmin_{n}").over(later).alias(f"_c_{n}") for n in names])
-    )
-    got = in_day.where(F.col("_side") == 1).join(carry, ["_k", "_day"], "left").select(
-        "_l.*", *[F.least(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names]
-    )
-    missing = l_bad.select(*lcols, *[F.lit(None).cast(pick_types[n]).alias(n) for n in names])
-    return got.unionByName(missing)
+    carry = per_day.select("_k", "_day", *[F.min(f"_dmin_{n}").over(later).alias(f"_c_{n}") for n in names])
+    got = in_day.where(F.col("_side") == 1).join(carry, ["_k", "_day"], "left")
+    return got.select("_l.*", *[F.least(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])
 
 
 def day_bucket_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
