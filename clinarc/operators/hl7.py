@@ -410,3 +410,76 @@ SELECT filename, file_row_number, segment_type,
        line, load_ts
 FROM t
 """
+
+# Message patients for the reference statements below: the patient is chosen
+# from the message's first PID line by row; repeats of PID-3 rank MR/PI/RI
+# first, then assigning authority descending, then list order.
+_MESSAGE_PATIENT_CTES = r"""
+WITH ml AS (""" + HL7_MESSAGE_LINES_SQL + r"""),
+pid1 AS (
+  SELECT filename, message_id, arg_min(line, (file_row_number, line)) AS line
+  FROM ml WHERE segment_type = 'PID' AND message_id IS NOT NULL GROUP BY filename, message_id
+), reps AS (
+  SELECT filename, message_id,
+         unnest(string_split(split_part(line, '|', 4), '~')) AS rep,
+         generate_subscripts(string_split(split_part(line, '|', 4), '~'), 1) AS idx
+  FROM pid1
+), best AS (
+  SELECT filename, message_id, split_part(rep, '^', 1) AS patient_id FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY filename, message_id
+      ORDER BY CASE WHEN split_part(rep, '^', 5) IN ('MR', 'PI', 'RI') THEN 0 ELSE 1 END,
+               split_part(rep, '^', 4) DESC, idx) AS rk
+    FROM reps) WHERE rk = 1
+)
+"""
+
+# Reference statement of hl7_pid_segments (tables registered as above).
+HL7_PID_SEGMENTS_SQL = _MESSAGE_PATIENT_CTES + r"""
+SELECT s.filename, s.file_row_number, s.message_id,
+       split_part(s.line, '|', 4) AS patient_id_list,
+       split_part(split_part(s.line, '|', 6), '^', 1) AS last_name,
+       split_part(split_part(s.line, '|', 6), '^', 2) AS first_name,
+       split_part(split_part(s.line, '|', 6), '^', 3) AS middle_name,
+       split_part(s.line, '|', 8) AS dob_raw,
+       CASE WHEN regexp_full_match(left(split_part(s.line, '|', 8), 8), '[0-9]{8}')
+            THEN CAST(try_strptime(left(split_part(s.line, '|', 8), 8), '%Y%m%d') AS DATE) END AS dob_date,
+       split_part(s.line, '|', 9) AS sex,
+       split_part(split_part(s.line, '|', 12), '^', 1) AS street_1,
+       split_part(split_part(s.line, '|', 12), '^', 2) AS street_2,
+       split_part(split_part(s.line, '|', 12), '^', 3) AS city,
+       split_part(split_part(s.line, '|', 12), '^', 4) AS state,
+       split_part(split_part(s.line, '|', 12), '^', 5) AS postal_code,
+       split_part(split_part(s.line, '|', 12), '^', 6) AS country,
+       b.patient_id
+FROM ml s LEFT JOIN best b ON s.filename = b.filename AND s.message_id = b.message_id
+WHERE s.segment_type = 'PID'
+"""
+
+# Reference statement of hl7_al1_segments (tables registered as above).
+HL7_AL1_SEGMENTS_SQL = _MESSAGE_PATIENT_CTES + r""", al1 AS (
+  SELECT s.*, b.patient_id,
+         list_sort(list_filter(string_split(split_part(s.line, '|', 6), '~'), lambda x: x <> '')) AS reactions,
+         split_part(s.line, '|', 7) AS raw_dt
+  FROM ml s LEFT JOIN best b ON s.filename = b.filename AND s.message_id = b.message_id
+  WHERE s.segment_type = 'AL1'
+)
+SELECT filename, file_row_number, message_id,
+       split_part(line, '|', 2) AS set_id,
+       split_part(split_part(line, '|', 3), '^', 1) AS allergy_type_code,
+       split_part(split_part(line, '|', 3), '^', 2) AS allergy_type_desc,
+       split_part(split_part(line, '|', 4), '^', 1) AS allergen_code,
+       split_part(split_part(line, '|', 4), '^', 2) AS allergen_text,
+       split_part(split_part(line, '|', 4), '^', 3) AS allergen_code_system,
+       split_part(split_part(line, '|', 5), '^', 1) AS severity_code,
+       split_part(split_part(line, '|', 5), '^', 2) AS severity_desc,
+       split_part(line, '|', 6) AS reaction_raw,
+       CASE WHEN len(reactions) > 0 THEN reactions[1] END AS reaction_first,
+       CASE WHEN len(reactions) > 0 THEN array_to_string(reactions, ', ') END AS reaction_list,
+       raw_dt AS id_dt_raw,
+       CASE WHEN regexp_full_match(left(raw_dt, 14), '[0-9]{14}')
+              THEN try_strptime(left(raw_dt, 14), '%Y%m%d%H%M%S')
+            WHEN regexp_full_match(raw_dt, '[0-9]{8}') THEN try_strptime(raw_dt, '%Y%m%d') END AS id_dt_ts,
+       patient_id
+FROM al1
+"""

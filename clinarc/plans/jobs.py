@@ -33,7 +33,10 @@ def hl7_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Message index, eleven segment tables and a quarantine of lines before a
     file's first MSH.  Returns the message index."""
     f = Feeds(spark, root)
-    lines = _save(spark, f.hl7_message_lines, f"{out}/message_lines")
+    # Sorted by segment type inside each file so each segment table's scan skips
+    # the row groups of the other types.
+    lines = _save(spark, hl7.hl7_message_lines(f.raw("hl7_lines")).sortWithinPartitions(
+        "segment_type", "filename", "file_row_number"), f"{out}/message_lines")
     pats = _save(spark, hl7.hl7_message_patients(lines), f"{out}/message_patients")
     for seg in hl7.SEGMENT_TYPES:
         write_table(hl7.hl7_segments(lines, seg, pats), f"{out}/segments/{seg.lower()}")
@@ -45,7 +48,7 @@ def ccda_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Parse every counted document once, write the eleven domain tables (with
     all IDs, source and record type), then the manifest.  Returns the manifest."""
     f = Feeds(spark, root)
-    parsed = _save(spark, f.ccda_parsed, f"{out}/_parsed")
+    parsed = _save(spark, ccda.ccda_parse_documents(f.raw("ccda_documents")), f"{out}/_parsed")
     for d in ccda.DOMAINS:
         write_table(ccda.ccda_domain(parsed, d, lineage=True), f"{out}/domains/{d}")
     write_table(ccda.ccda_sections(parsed), f"{out}/sections")

@@ -22,6 +22,8 @@ def _rows(rows):
 
 CASES = [
     ("hl7_message_lines", hl7.HL7_MESSAGE_LINES_SQL, q.hl7_message_lines),
+    ("hl7_pid_segments", hl7.HL7_PID_SEGMENTS_SQL, q.hl7_pid_segments),
+    ("hl7_al1_segments", hl7.HL7_AL1_SEGMENTS_SQL, q.hl7_al1_segments),
     ("csv_file_report", csv_bronze.CSV_FILE_REPORT_SQL, q.csv_file_report),
     ("allergen_standardize", allergy.ALLERGEN_STANDARDIZE_SQL, q.allergen_standardize),
 ]
