@@ -9,6 +9,8 @@ result is one row per file holding arrays per domain.  Everything after that
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,16 +61,21 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def ccda_parse_documents(docs: DataFrame) -> DataFrame:
+def ccda_parse_documents(docs: DataFrame, extended_plan_of_care: bool = False) -> DataFrame:
     """Validate and parse the counted version of every file.
 
+    ``extended_plan_of_care`` also reads "plan of treatment" sections, the
+    plan-of-care section code and template, procedures and organizer components,
+    and narrative goal and instruction columns.
+
     Returns one row per file_name with ``status`` (parsed / rejected / failed),
     ``reason``, ``load_ts``, the chosen identifiers and one array per domain."""
     latest = ccda_latest(docs)
     # Ship the parser by value, so executors need no copy of this package on
     # their Python path (only the standard library and pyarrow).
     cloudpickle.register_pickle_by_value(ccda_parse)
-    parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(ccda_parse.parse_batches, parsed_schema())
+    parse = functools.partial(ccda_parse.parse_batches, extended_plan_of_care=extended_plan_of_care)
+    parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(parse, parsed_schema())
     ids = F.col("patient_ids")
     with_auth = F.filter(ids, lambda x: _nonempty(x["extension"]) & _nonempty(x["authority"]))
     with_ext = F.filter(ids, lambda x: _nonempty(x["extension"]))

@@ -127,3 +127,14 @@ def test_ccda_tables(spark):
     assert man["d3.xml"].status == "rejected" and man["d3.xml"].count_encounters == 0
     secs = ccda.ccda_sections(p).where("file_name = 'd1.xml'").orderBy("section_no").collect()
     assert [s.title for s in secs][:2] == ["Encounters", "Adverse reactions"]
+
+
+def test_extended_plan_of_care():
+    plan_doc = DOC.replace(
+        '<entry><act><code code="P2" displayName="Ignored"/></act></entry>',
+        '<entry><organizer><component><procedure><code code="P3" displayName="Rehab"/>'
+        '<effectiveTime value="20240110"/></procedure></component></organizer></entry>')
+    plain = parse_document("d.xml", plan_doc)["plan_of_care"]
+    ext = parse_document("d.xml", plan_doc, extended_plan_of_care=True)["plan_of_care"]
+    assert [r["code"] for r in plain] == ["P1"]
+    assert [r["code"] for r in ext] == ["P1", "P3"]
