@@ -103,8 +103,14 @@ def csv_data_rows(lines: DataFrame) -> DataFrame:
 def csv_to_bronze(lines: DataFrame, entity: str) -> DataFrame:
     """The Bronze table of one entity: cells trimmed and mapped by position, all
     strings, empty or missing cells NULL, plus ``src_filename`` and ``src_row_number``."""
+    return bronze_from_cells(csv_data_rows(lines.where(entity_of(F.col("filename")) == entity)), entity)
+
+
+def bronze_from_cells(rows: DataFrame, entity: str) -> DataFrame:
+    """Map already-split rows (``csv_data_rows`` output, possibly stored
+    partitioned by entity) of one entity to its Bronze columns."""
     cols = ENTITY_COLUMNS[entity]
-    rows = csv_data_rows(lines.where(entity_of(F.col("filename")) == entity))
+    rows = rows.where(F.col("entity") == entity)
 
     def cell(i: int) -> Column:
         v = F.trim(F.get(F.col("cells"), i))

@@ -59,8 +59,11 @@ def ccda_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 def csv_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """One all-string Bronze table per CSV entity, then a per-file delivery report."""
     f = Feeds(spark, root)
+    # Every line is split once; the cells are stored partitioned by entity so each
+    # Bronze table reads only its own partition.
+    cells = _save(spark, csv_bronze.csv_data_rows(f.csv_lines), f"{out}/_cells", partition_by=["entity"])
     for entity in csv_bronze.ENTITY_COLUMNS:
-        write_table(f.bronze(entity), f"{out}/bronze/{entity}")
+        write_table(csv_bronze.bronze_from_cells(cells, entity), f"{out}/bronze/{entity}")
     return _save(spark, csv_bronze.csv_file_report(f.csv_lines), f"{out}/file_report")
 
 
