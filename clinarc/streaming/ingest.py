@@ -2,13 +2,16 @@
 
 Each micro-batch is first appended to a Bronze table partitioned by
 ``(bucket, batch_id)``, where ``bucket`` is a hash of the file name; a replayed
-batch overwrites its own partitions, so replays never duplicate rows.  The
-derived tables are partitioned by ``bucket`` too: for every bucket the batch
-touched, they are recomputed from all Bronze rows of that bucket and written
-with dynamic partition overwrite.  A file's rows therefore always live in one
-bucket, a message whose lines arrive in different batches is rebuilt whole,
-and the cost of a batch is proportional to the buckets it touches, not to
-the history.
+batch overwrites its own partitions, so replays never duplicate rows.
+
+A file's derived rows depend only on that file's lines (messages never cross
+files; a document is one file), so each batch recomputes only the files it
+touched, from all their Bronze rows, and merges the result into the derived
+tables: the touched buckets' stored rows minus the touched files, plus the new
+rows, are staged and then written back with dynamic partition overwrite.  A
+message whose lines arrive in different batches is rebuilt whole; compute per
+batch grows with what arrived, and rewriting with the size of the touched
+buckets.
 """
 
 from __future__ import annotations
@@ -42,6 +45,35 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _merge_files(spark: SparkSession, new_rows: DataFrame, files: DataFrame, key: str, path: str,
+                 touched: list[int], stage: str) -> None:
+    """Replace the rows of ``files`` (by ``key``) in the bucketed table at
+    ``path`` with ``new_rows``.  The merged buckets are staged first because a
+    path cannot be overwritten while it is being read; the staging folder is
+    this call's own and is removed afterwards."""
+    schema = new_rows.schema
+    merged = new_rows
+    if _exists(spark, path):
+        old = (spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(touched))
+               .join(files, key, "left_anti"))
+        merged = old.unionByName(new_rows)
+    merged.write.mode("overwrite").parquet(stage)
+    _replace_buckets(spark.read.schema(schema).parquet(stage), path)
+    fs, p = _fs_path(spark, stage)
+    fs.delete(p, True)
+
+
 def _source(spark: SparkSession, schema, source: str, glob: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -66,19 +98,23 @@ def hl7_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: st
         if not touched:
             return
         _land(b, batch_id, bronze)
-        lines = spark.read.parquet(bronze).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
-        msg = hl7.hl7_message_lines(lines).withColumn("bucket", file_bucket("filename", buckets))
-        msg_path = f"{out}/message_lines"
-        _replace_buckets(msg, msg_path)
-        msg = spark.read.parquet(msg_path).where(F.col("bucket").isin(touched))
+        files = b.select("filename").distinct()
+        lines = (spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
+                 .join(files, "filename", "left_semi").drop("batch_id", "bucket"))
+        stage = f"{out}/_staging/batch={int(batch_id)}"
+
+        def merge(df: DataFrame, name: str) -> None:
+            _merge_files(spark, df.withColumn("bucket", file_bucket("filename", buckets)), files, "filename",
+                         f"{out}/{name}", touched, f"{stage}/{name}")
+
+        merge(hl7.hl7_message_lines(lines), "message_lines")
+        msg = (spark.read.parquet(f"{out}/message_lines").where(F.col("bucket").isin(touched))
+               .join(files, "filename", "left_semi").drop("bucket"))
         pats = hl7.hl7_message_patients(msg)
         for seg in hl7.SEGMENT_TYPES:
-            _replace_buckets(hl7.hl7_segments(msg, seg, pats).withColumn("bucket", file_bucket("filename", buckets)),
-                             f"{out}/segments/{seg.lower()}")
-        _replace_buckets(hl7.hl7_orphan_lines(msg).withColumn("bucket", file_bucket("filename", buckets)),
-                         f"{out}/quarantine")
-        _replace_buckets(hl7.hl7_message_index(msg).withColumn("bucket", file_bucket("filename", buckets)),
-                         f"{out}/message_index")
+            merge(hl7.hl7_segments(msg, seg, pats), f"segments/{seg.lower()}")
+        merge(hl7.hl7_orphan_lines(msg), "quarantine")
+        merge(hl7.hl7_message_index(msg), "message_index")
 
     stream = _source(spark, HL7_LINES_SCHEMA, source, glob, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -100,16 +136,23 @@ def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
         if not touched:
             return
         _land(b, batch_id, bronze)
-        docs = spark.read.parquet(bronze).where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
-        parsed_path = f"{out}/_parsed"
-        _replace_buckets(ccda.ccda_parse_documents(docs).withColumn("bucket", file_bucket("file_name", buckets)),
-                         parsed_path)
-        parsed = spark.read.parquet(parsed_path).where(F.col("bucket").isin(touched)).drop("bucket")
+        files = b.select("file_name").distinct()
+        docs = (spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
+                .join(files, "file_name", "left_semi").drop("batch_id", "bucket"))
+        stage = f"{out}/_staging/batch={int(batch_id)}"
+
+        def merge(df: DataFrame, name: str) -> None:
+            _merge_files(spark, df.withColumn("bucket", file_bucket("file_name", buckets)), files, "file_name",
+                         f"{out}/{name}", touched, f"{stage}/{name}")
+
+        merge(ccda.ccda_parse_documents(docs), "_parsed")
+        parsed = (spark.read.parquet(f"{out}/_parsed").where(F.col("bucket").isin(touched))
+                  .join(files, "file_name", "left_semi").drop("bucket"))
+        # Domain rows first, the manifest last: a manifest row means its file's
+        # domain rows are in place.
         for d in ccda.DOMAINS:
-            _replace_buckets(ccda.ccda_domain(parsed, d, lineage=True).withColumn(
-                "bucket", file_bucket("file_name", buckets)), f"{out}/domains/{d}")
-        _replace_buckets(ccda.ccda_manifest(parsed).withColumn("bucket", file_bucket("file_name", buckets)),
-                         f"{out}/manifest")
+            merge(ccda.ccda_domain(parsed, d, lineage=True), f"domains/{d}")
+        merge(ccda.ccda_manifest(parsed), "manifest")
 
     stream = _source(spark, CCDA_DOCUMENTS_SCHEMA, source, glob, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
