@@ -157,7 +157,7 @@ def followup_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime
     contacts = _save(spark, f.post_discharge_contacts, f"{out}/post_discharge_contacts")
     first = followup.followup_first_contact(notif, contacts)
     kpi = _save(spark, followup.followup_kpi_encounter(first, followup.readmit_48h(enc)), f"{out}/followup_kpi_encounter")
-    t = F.lit(as_of or q.latest_load_time(f)).cast("timestamp_ntz")
+    t = F.lit(as_of or kpi.agg(F.max("notif_ts")).first()[0]).cast("timestamp_ntz")
     write_table(followup.followup_recent(kpi, t), f"{out}/followup_recent")
     return _save(spark, followup.followup_kpi_monthly(kpi, enc), f"{out}/followup_kpi_monthly")
 

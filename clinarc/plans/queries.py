@@ -224,8 +224,13 @@ def followup_kpi_encounter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def followup_recent(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """KPI rows of the 30 days up to ``as_of``; by default up to the newest
+    notification, so the view always shows the latest month of data."""
     f = Feeds(spark, root)
-    return followup.followup_recent(_kpi(f), _as_of(f, as_of))
+    kpi = _kpi(f)
+    if as_of is None:
+        as_of = kpi.agg(F.max("notif_ts")).first()[0]
+    return followup.followup_recent(kpi, F.lit(as_of).cast("timestamp_ntz"))
 
 
 def followup_kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
