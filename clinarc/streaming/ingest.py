@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, hl7
 from clinarc.sources.landing import CCDA_DOCUMENTS_SCHEMA, HL7_LINES_SCHEMA
-from clinarc.sources.sinks import write_table
 
 DEFAULT_BUCKETS = 64
 
@@ -163,7 +162,3 @@ def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table written by the streaming jobs, without its bucket column."""
     return spark.read.parquet(path).drop("bucket")
-
-
-def write_stream_output(df: DataFrame, path: str) -> str:
-    return write_table(df, path)
