@@ -126,26 +126,33 @@ def cancelled_orders(obr: DataFrame, orc: DataFrame, lookup: DataFrame) -> DataF
     return _latest_per_error(rows)
 
 
-def contraindications(inputs: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
+def contraindications(inputs: dict[str, DataFrame], rules: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Medications matching a rule's drug (equal code, or contained in the text)
     for a patient who has the rule's diagnosis.
 
-    Rules are a small fixed reference table, so the drug match is a nested-loop
-    join with rules on the build side; the diagnosis check is an equi-join on
-    (patient, diagnosis code) against distinct diagnoses."""
-    meds = inputs["medications"]
+    Only equi-joins: the patient's distinct diagnoses join the rules on the
+    diagnosis code, giving the (patient, rule) pairs that can apply; medications
+    then join those on the patient (salted, so one patient with a huge history is
+    split) and keep the rows whose code or text matches the rule's drug."""
     r = rules.select("rule_id", F.col("drug_text_or_code").alias("_drug"), F.col("contra_dx_code").alias("_dx"))
-    cand = meds.join(r, (meds["med_code"] == r["_drug"])
-                     | F.lower(meds["med_code_or_text"]).contains(F.lower(r["_drug"])), "inner")
     dx = inputs["diagnoses"].where(F.col("patient_key").isNotNull()).select(
-        F.col("patient_key").alias("_pk"), F.col("code").alias("_dxc")).distinct()
-    hit = cand.join(dx, (cand["patient_key"] == dx["_pk"]) & (cand["_dx"] == dx["_dxc"]), "left_semi")
+        "patient_key", F.col("code").alias("_dx")).distinct()
+    applicable = (dx.join(r, "_dx").select("patient_key", "rule_id", "_drug").distinct()
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    meds = inputs["medications"].where(F.col("patient_key").isNotNull()).withColumn(
+        "_salt", F.pmod(F.xxhash64("med_code_or_text", "start_dt", "med_code"), F.lit(salts)))
+    m, a = meds.alias("m"), applicable.alias("a")
+    drug_match = (F.col("m.med_code") == F.col("a._drug")) | F.lower(F.col("m.med_code_or_text")).contains(
+        F.lower(F.col("a._drug")))
+    hit = m.join(a, (F.col("m.patient_key") == F.col("a.patient_key")) & (F.col("m._salt") == F.col("a._salt"))
+                 & drug_match, "inner")
     rows = hit.select(
-        _hash_text(F.col("patient_key"), F.col("rule_id"), F.col("med_code_or_text")).alias("error_id"),
-        F.lit("CONTRAINDICATION").alias("error_type"), "patient_key", F.col("start_dt").alias("incident_ts"),
-        F.col("med_code_or_text").alias("drug"), F.lit(None).cast("string").alias("allergen"),
-        F.lit(None).cast("string").alias("reaction"), F.lit(None).cast("string").alias("severity"),
-        F.lit(None).cast("string").alias("provider_id"), F.col("rule_id").cast("long").alias("rule_id"),
+        _hash_text(F.col("m.patient_key"), F.col("a.rule_id"), F.col("m.med_code_or_text")).alias("error_id"),
+        F.lit("CONTRAINDICATION").alias("error_type"), F.col("m.patient_key").alias("patient_key"),
+        F.col("m.start_dt").alias("incident_ts"), F.col("m.med_code_or_text").alias("drug"),
+        F.lit(None).cast("string").alias("allergen"), F.lit(None).cast("string").alias("reaction"),
+        F.lit(None).cast("string").alias("severity"), F.lit(None).cast("string").alias("provider_id"),
+        F.col("a.rule_id").cast("long").alias("rule_id"),
     )
     return _latest_per_error(rows)
 

@@ -63,8 +63,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> bool:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def dynamic_overwrite(spark: SparkSession) -> None:
-    """Make partitioned overwrites replace only the partitions being written."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
