@@ -32,7 +32,7 @@ def materialize(df: DataFrame, name: str = "stage", sort_within: list[str] | Non
         return df
     path = scratch_path(spark, name)
     (df.sortWithinPartitions(*sort_within) if sort_within else df).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Feeds:

@@ -574,8 +574,8 @@ def silver_followup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw feeds into Silver follow-up tables; returns the notifications."""
     from clinarc.streaming import refresh
 
-    names = ("hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines")
-    return refresh.silver_followup_stream(spark, {n: (root, f"{n}.parquet") for n in names},
+    names = ("hl7_lines", "ccda_documents", "csv_lines")
+    return refresh.silver_followup_stream(spark, {n: (root, f"{n}.parquet") for n in names}, root,
                                           _run_dir(spark, "silver_followup_stream"))
 
 

@@ -1,10 +1,10 @@
 """Silver follow-up appends and Gold refresh driven by arriving source rows.
 
-``silver_followup_stream`` lands the three raw feeds as they arrive and, after
-each micro-batch, appends to Silver the encounters, discharge notifications and
-post-discharge contacts that are not there yet.  Rows are matched by a hash of
-all their values plus an occurrence number, so repeated source rows are kept
-and nothing already appended is written twice.
+``silver_followup_stream`` lands the raw feeds as they arrive and, after each
+micro-batch, appends to Silver the encounters, discharge notifications and
+post-discharge contacts of the files it touched, joined to static crosswalks.
+Rows are matched by a hash of all their values plus an occurrence number, so
+repeated source rows are kept and nothing already appended is written twice.
 
 ``gold_refresh_stream`` recomputes each Gold mart family when the data time of
 arriving rows has moved past the mart's freshness target since its last
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinarc.operators import csv_bronze, silver
 from clinarc.plans import jobs
 from clinarc.plans.feeds import Feeds
 from clinarc.sources.landing import CCDA_DOCUMENTS_SCHEMA, CSV_LINES_SCHEMA, HL7_LINES_SCHEMA
@@ -55,38 +56,59 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_row_hash", "_occurrence")
 
 
-def _landing_stream(spark: SparkSession, name: str, source: tuple[str, str], bronze: str, checkpoint: str,
-                    after: Callable[[], None], available_now: bool):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(bronze))
-        after()
+def _empty(spark: SparkSession, name: str) -> DataFrame:
+    return spark.createDataFrame([], _SCHEMAS[name])
 
-    folder, glob = source
-    w = (spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", glob).parquet(folder)
-         .writeStream.foreachBatch(process))
-    w = w.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+
+# Raw feeds whose rows become Silver follow-up rows, and the column naming the
+# unit a derived row depends on (a whole HL7 or C-CDA file, a single CSV line).
+_ROW_FEEDS = {"hl7_lines": "filename", "ccda_documents": "file_name", "csv_lines": None}
 
 
-def silver_followup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], out: str,
+def silver_followup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], static_root: str, out: str,
                            available_now: bool = True) -> DataFrame:
-    """Stream the raw feeds in ``sources`` (hl7_lines, ccda_documents, csv_lines,
-    csv_master_lines -> (landing folder, file-name glob)) into Bronze and keep
-    the Silver follow-up tables appended.  Returns the stored notifications."""
+    """Stream the raw feeds in ``sources`` (hl7_lines, ccda_documents, csv_lines
+    -> (landing folder, file-name glob)) and append to Silver the encounters,
+    discharge notifications and post-discharge contacts they produce, joined to
+    static crosswalks built once from the whole landing zone at ``static_root``.
+
+    A derived row depends only on its own file (HL7, C-CDA) or line (CSV) plus
+    the static crosswalks, so each micro-batch recomputes just the files it
+    touched and appends the rows not stored yet (a file that arrives again only
+    adds its new rows).  Returns the stored notifications."""
+    static = Feeds(spark, static_root)
+    lookup = static.patient_lookup
+    xwalks = (static.provider_crosswalk, static.facility_crosswalk, static.payer_crosswalk)
     bronze = {n: f"{out}/bronze/{n}" for n in sources}
 
-    def refresh() -> None:
-        if not all(_exists(spark, p) for p in bronze.values()):
-            return
-        overrides = {n: spark.read.parquet(p).drop("batch_id") for n, p in bronze.items()}
+    def derive(name: str, rows: DataFrame) -> None:
+        overrides = {n: _empty(spark, n) for n in _ROW_FEEDS}
+        overrides[name] = rows
         f = Feeds(spark, out, overrides=overrides)
-        for t in SILVER_FOLLOWUP_TABLES:
-            append_new_rows(spark, getattr(f, t), f"{out}/silver/{t}")
-
-    for name, src in sources.items():
-        q = _landing_stream(spark, name, src, bronze[name], f"{out}/_checkpoints/{name}", refresh, available_now)
+        tables = {
+            "encounter_union": silver.encounter_union(
+                f.bronze("encounters"), f.pv1, f.in1, f.ccda_domain("encounters"), lookup, *xwalks),
+            "discharge_notifications": silver.discharge_notifications(
+                f.evn, f.pv1, f.ccda_domain("plan_of_care"), lookup),
+            "post_discharge_contacts": silver.post_discharge_contacts(
+                csv_bronze.csv_to_bronze(f.raw("csv_lines"), "careplans"), lookup),
+        }
+        for t, df in tables.items():
+            append_new_rows(spark, df, f"{out}/silver/{t}")
+
+    for name, (folder, glob) in sources.items():
+        unit = _ROW_FEEDS[name]
+
+        def process(batch: DataFrame, batch_id: int, name=name, unit=unit) -> None:
+            (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(bronze[name]))
+            landed = spark.read.parquet(bronze[name]).drop("batch_id")
+            rows = landed.join(batch.select(unit).distinct(), unit, "left_semi") if unit else batch
+            derive(name, rows)
+
+        w = (spark.readStream.schema(_SCHEMAS[name]).option("pathGlobFilter", glob).parquet(folder)
+             .writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/{name}"))
+        q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
         if available_now:
             q.awaitTermination()
     return read_appended(spark, f"{out}/silver/discharge_notifications")

@@ -62,3 +62,25 @@ def test_ccda_stream_equals_batch(spark, data_root, scratch):
     _same(ingest.read_table(spark, f"{out}/manifest"), ccda.ccda_manifest(parsed))
     _same(ingest.read_table(spark, f"{out}/domains/encounters").drop("patient_ids_all", "source_system", "record_type"),
           ccda.ccda_domain(parsed, "encounters"))
+
+
+def test_silver_followup_stream_equals_batch(spark, data_root, scratch):
+    from clinarc.plans.feeds import Feeds
+    from clinarc.streaming import refresh
+
+    root = f"{data_root}/sf0.001"
+    sources = {}
+    for name, order in (("hl7_lines", "load_ts"), ("ccda_documents", "load_ts"), ("csv_lines", "row_number")):
+        staged, landing = os.path.join(scratch, f"staged_{name}"), os.path.join(scratch, name)
+        _land_in_parts(spark.read.parquet(f"{root}/{name}.parquet"), order, staged, 2)
+        os.makedirs(landing)
+        for i in (1, 2):
+            for f in os.listdir(os.path.join(staged, f"part{i}")):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(staged, f"part{i}", f), os.path.join(landing, f"p{i}-{f}"))
+        sources[name] = (landing, "*.parquet")
+    out = os.path.join(scratch, "out")
+    got = refresh.silver_followup_stream(spark, sources, root, out)
+    _same(got, Feeds(spark, root).discharge_notifications)
+    again = refresh.silver_followup_stream(spark, sources, root, out)
+    _same(again, Feeds(spark, root).discharge_notifications)
