@@ -49,12 +49,15 @@ def hl7_message_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     over many tasks: a running max inside blocks of ``block_rows`` line numbers,
     plus a carry-in per block from a small table of each block's last MSH.
     """
+    # One shuffle on (file, block) serves both the exact-duplicate removal (its
+    # keys include file and block) and the in-block window below.
     base = (
         lines.select("filename", F.col("file_row_number").cast("long").alias("file_row_number"), "line", "load_ts")
+        .withColumn("_block", F.floor(F.col("file_row_number") / F.lit(block_rows)))
+        .repartition("filename", "_block")
         .distinct()
         .withColumn("line", F.regexp_replace("line", "\r$", ""))
         .withColumn("segment_type", F.substring_index("line", "|", 1))
-        .withColumn("_block", F.floor(F.col("file_row_number") / F.lit(block_rows)))
         .withColumn(
             "_msh",
             F.when(
@@ -72,15 +75,11 @@ def hl7_message_lines(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     filled = base.withColumn("_own", F.max("_msh").over(in_block))
 
     # Carry-in per block: the latest MSH of any earlier block of the same file.
-    # This table has one row per block, so even a huge file is a small window.
-    last_per_block = base.where(F.col("_msh").isNotNull()).groupBy("filename", "_block").agg(
-        F.max("_msh").alias("_last")
-    )
+    # The per-block table comes from the same (file, block) partitioning, has
+    # one row per block, and is the only thing shuffled by file.
     earlier = Window.partitionBy("filename").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry_all = (
-        base.select("filename", "_block")
-        .distinct()
-        .join(last_per_block, ["filename", "_block"], "left")
+        filled.groupBy("filename", "_block").agg(F.max("_msh").alias("_last"))
         .select("filename", "_block", F.max("_last").over(earlier).alias("_carry"))
     )
     out = filled.join(carry_all, ["filename", "_block"], "left")
