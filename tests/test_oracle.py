@@ -17,7 +17,7 @@ def _duck(folder):
 
 
 def _rows(rows):
-    return sorted((tuple(None if v is None else v for v in r) for r in rows), key=repr)
+    return sorted((tuple(r) for r in rows), key=repr)
 
 
 CASES = [
