@@ -35,6 +35,8 @@ GENERIC_ALLERGY_DISPLAY = "Allergy to substance (finding)"
 DRUG_NAMES = ("AMOXICILLIN", "PENICILLIN", "IBUPROFEN", "ASPIRIN", "METFORMIN", "LISINOPRIL", "ATORVASTATIN",
               "WARFARIN", "CODEINE")
 DRUG_CATEGORIES = ("DRUG ALLERGY", "MEDICATION", "MISCELLANEOUS CONTRAINDICATION")
+# The shorter drug-name list of the Silver-level adverse-reaction proxy.
+SILVER_DRUG_NAMES = ("AMOXICILLIN", "PENICILLIN", "IBUPROFEN", "ASPIRIN", "METFORMIN", "LISINOPRIL", "ATORVASTATIN")
 SEVERITY_BUCKETS = ("SEVERE", "MODERATE", "MILD")
 
 _SEMANTIC_TAGS = r" \(substance\)| \(organism\)| \(finding\)"
@@ -183,6 +185,15 @@ def ade_events(allergy: DataFrame) -> DataFrame:
         "_r.severity_bkt", "agent_norm", "_r.is_drug_event", "_r.source_system")
 
 
+def silver_adr_proxy(allergy: DataFrame) -> DataFrame:
+    """Silver-level adverse drug reaction proxy: dated Silver allergy rows whose
+    category is a drug category or whose standard display names one of
+    :data:`SILVER_DRUG_NAMES` anywhere (all columns kept)."""
+    names = F.upper(F.col("standard_display")).rlike("|".join(SILVER_DRUG_NAMES))
+    drug = F.upper(F.col("category")).isin(*DRUG_CATEGORIES) | F.coalesce(names, F.lit(False))
+    return allergy.where(F.col("event_dt").isNotNull() & F.coalesce(drug, F.lit(False)))
+
+
 def ade_drug_events(events: DataFrame) -> DataFrame:
     """Adverse drug events only."""
     return events.where(F.col("is_drug_event") == 1)

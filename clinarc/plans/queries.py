@@ -266,6 +266,11 @@ def silver_allergy(spark: SparkSession, root: str) -> DataFrame:
     return _silver_allergy(Feeds(spark, root))
 
 
+def silver_adr_proxy(spark: SparkSession, root: str) -> DataFrame:
+    """Dated Silver allergy rows that look like adverse drug reactions."""
+    return allergy.silver_adr_proxy(_silver_allergy(Feeds(spark, root)))
+
+
 def allergen_standardize(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return allergy.allergen_standardize(f.al1, f.raw("allergen_lookup"))

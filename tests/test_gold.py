@@ -112,6 +112,8 @@ def test_ade_dedupe_and_top_agents(spark):
     assert [e.agent_norm for e in ev if e.mpi_id == "p2"] == ["PEANUT"]
     top = allergy.ade_top_agents(allergy.ade_drug_events(allergy.ade_events(sa))).collect()
     assert [(t.agent_norm, t.agent_rank) for t in top] == [("ASPIRIN", 1), ("PENICILLIN", 2)]
+    proxy = allergy.silver_adr_proxy(sa).collect()
+    assert sorted(r.code for r in proxy) == ["c1", "c1", "c2"]
     rates = allergy.ade_rate_monthly(allergy.ade_monthly(allergy.ade_events(sa), sa)).first()
     assert (rates.ade_events_drug, rates.ade_events_all, rates.members_obs) == (2, 3, 2)
     assert rates.ade_per_100_drug == 100.0 and rates.ade_per_100_all == 150.0
