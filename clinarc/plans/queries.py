@@ -74,18 +74,22 @@ def ccda_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ccda_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each parsed document's patient and document identifiers, with the rule that chose the patient ID."""
     return ccda.ccda_identifiers(Feeds(spark, root).ccda_parsed)
 
 
 def ccda_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Every structuredBody section of every parsed document, numbered in document order."""
     return ccda.ccda_sections(Feeds(spark, root).ccda_parsed)
 
 
 def ccda_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """One patientRole demographics row per parsed document."""
     return ccda.ccda_demographics(Feeds(spark, root).ccda_parsed)
 
 
 def ccda_narrative_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Body rows of each section's first narrative table, with its headers."""
     return ccda.ccda_narrative_rows(Feeds(spark, root).ccda_parsed)
 
 
@@ -133,52 +137,64 @@ def declared_format_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Master patient index over CSV, HL7 and C-CDA by name, birth date and sex."""
     return Feeds(spark, root).patient_crosswalk
 
 
 def patient_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Patient dimension keyed by master patient ID, with CSV gender, city and state."""
     f = Feeds(spark, root)
     return silver.patient_dim(f.patient_crosswalk, f.bronze("patients"))
 
 
 def provider_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """One master provider ID per upper-cased name across CSV and HL7."""
     return Feeds(spark, root).provider_crosswalk
 
 
 def facility_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """One master facility ID per upper-cased name across CSV and HL7."""
     return Feeds(spark, root).facility_crosswalk
 
 
 def payer_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """One master payer ID per upper-cased name across CSV and HL7."""
     return Feeds(spark, root).payer_crosswalk
 
 
 def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters of the three feeds in one shape, tagged by source."""
     return Feeds(spark, root).silver_encounters
 
 
 def encounter_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Silver encounters with normalized class and length of stay in days."""
     return readmission.encounter_classes(Feeds(spark, root).silver_encounters)
 
 
 def encounter_union(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters keyed by master patient ID with facility, provider and payer IDs."""
     return Feeds(spark, root).encounter_union
 
 
 def discharge_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """HL7 discharge events and C-CDA plan-of-care starts by master patient ID."""
     return Feeds(spark, root).discharge_notifications
 
 
 def post_discharge_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """CSV care-plan starts as contacts, classified follow-up or other."""
     return Feeds(spark, root).post_discharge_contacts
 
 
 def silver_patients(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Patients of the three feeds in the 31-column Silver shape, stamped ``now``."""
     f = Feeds(spark, root)
     return f.silver_patients(now if now is not None else latest_load_time(f))
 
 
 def medication_error_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Unified medications, allergies, diagnoses and encounters keyed by patient."""
     f = Feeds(spark, root)
     return me.medication_error_inputs_long(_med_inputs(f))
 
@@ -192,10 +208,12 @@ def _med_inputs(f: Feeds) -> dict[str, DataFrame]:
 
 
 def readmission_fact(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmission fact for every discharged encounter of known class."""
     return readmission.fact_readmission(Feeds(spark, root).silver_encounters)
 
 
 def dim_patient_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """CSV patients present in the readmission fact, with normalized gender and birth parts."""
     f = Feeds(spark, root)
     return readmission.dim_patient_readmission(f.bronze("patients"), readmission.fact_readmission(f.silver_encounters))
 
@@ -212,14 +230,17 @@ def _kpi(f: Feeds) -> DataFrame:
 
 
 def followup_first_contact(spark: SparkSession, root: str) -> DataFrame:
+    """Each discharge notification with the patient's first contact at or after it."""
     return _first_contact(Feeds(spark, root))
 
 
 def readmit_48h(spark: SparkSession, root: str) -> DataFrame:
+    """Same-patient encounter pairs readmitted within 48 hour boundaries."""
     return followup.readmit_48h(Feeds(spark, root).encounter_union)
 
 
 def followup_kpi_encounter(spark: SparkSession, root: str) -> DataFrame:
+    """Per notification: followed up within 48 hours, readmitted within 48 hours."""
     return _kpi(Feeds(spark, root))
 
 
@@ -234,6 +255,7 @@ def followup_recent(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def followup_kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly 48-hour follow-up share by provider, facility and payer."""
     f = Feeds(spark, root)
     return followup.followup_kpi_monthly(_kpi(f), f.encounter_union)
 
@@ -255,14 +277,17 @@ def _ade_events(f: Feeds) -> DataFrame:
 
 
 def allergy_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Allergy records of the three feeds in one shape with master patient ID."""
     return _canonical(Feeds(spark, root))
 
 
 def allergy_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """HL7 and CSV allergies with standard display, group, category and severity buckets."""
     return allergy.allergy_normalize(_canonical(Feeds(spark, root)))
 
 
 def silver_allergy(spark: SparkSession, root: str) -> DataFrame:
+    """Silver allergy: one row per patient, code, time and source."""
     return _silver_allergy(Feeds(spark, root))
 
 
@@ -272,54 +297,66 @@ def silver_adr_proxy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allergen_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """HL7 allergen text mapped through the lookup, then prefix rules, then a default."""
     f = Feeds(spark, root)
     return allergy.allergen_standardize(f.al1, f.raw("allergen_lookup"))
 
 
 def ade_events(spark: SparkSession, root: str) -> DataFrame:
+    """Dated allergy rows with severity bucket, agent and drug flag, one per patient, day and agent."""
     return _ade_events(Feeds(spark, root))
 
 
 def ade_drug_events(spark: SparkSession, root: str) -> DataFrame:
+    """Adverse drug events only."""
     return allergy.ade_drug_events(_ade_events(Feeds(spark, root)))
 
 
 def ade_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: distinct agents (drug, all) and distinct observed patients."""
     f = Feeds(spark, root)
     sa = _silver_allergy(f)
     return allergy.ade_monthly(allergy.ade_events(sa), sa)
 
 
 def ade_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ADE rates per 100 observed patients."""
     return allergy.ade_rate_monthly(ade_monthly(spark, root))
 
 
 def ade_patient_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per patient: drug-event dates, totals by severity, agents, days since last."""
     f = Feeds(spark, root)
     return allergy.ade_patient_history(allergy.ade_drug_events(_ade_events(f)), _as_of(f, as_of))
 
 
 def ade_patient_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient and month: drug, all and per-severity event counts."""
     return allergy.ade_patient_month(_ade_events(Feeds(spark, root)))
 
 
 def ade_top_agents(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most frequent drug-event agents, ranked."""
     return allergy.ade_top_agents(allergy.ade_drug_events(_ade_events(Feeds(spark, root))))
 
 
 def ade_patient_top_agents(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's five most frequent drug-event agents, ranked."""
     return allergy.ade_patient_top_agents(allergy.ade_drug_events(_ade_events(Feeds(spark, root))))
 
 
 def ade_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Adverse events per month and source feed."""
     return allergy.ade_source_mix(_ade_events(Feeds(spark, root)))
 
 
 def ade_severity_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Adverse events per month and severity bucket."""
     return allergy.ade_severity_mix(_ade_events(Feeds(spark, root)))
 
 
 def ade_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Patient ADE history with the last month's rates and top agents."""
     f = Feeds(spark, root)
     sa = _silver_allergy(f)
     ev = allergy.ade_events(sa)
@@ -343,26 +380,32 @@ def _imm_enriched(f: Feeds) -> DataFrame:
 
 
 def immunization_union(spark: SparkSession, root: str) -> DataFrame:
+    """Immunizations from CSV and C-CDA with demographics, organization and provider."""
     return _imm_union(Feeds(spark, root))
 
 
 def dim_vaccine(spark: SparkSession, root: str) -> DataFrame:
+    """One row per immunization code with its clinical group and vaccine name."""
     return immunization.dim_vaccine(_imm_union(Feeds(spark, root)))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every day from the first to the last immunization date."""
     return immunization.dim_date(_imm_union(Feeds(spark, root)))
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct city and state pairs of immunized patients with a hashed key."""
     return immunization.dim_location(_imm_union(Feeds(spark, root)))
 
 
 def immunization_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Dated immunization events with vaccine group and name."""
     return _imm_enriched(Feeds(spark, root))
 
 
 def immunization_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage per month, slice and vaccine group, monthly and cumulative."""
     return immunization.immunization_coverage(_imm_enriched(Feeds(spark, root)))
 
 
@@ -383,51 +426,62 @@ def _linked(f: Feeds) -> DataFrame:
 
 
 def drug_allergy_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Medications whose text contains an allergen of the same patient."""
     return me.drug_allergy_conflicts(_med_inputs(Feeds(spark, root)))
 
 
 def cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled HL7 orders as medication-error incidents."""
     f = Feeds(spark, root)
     return me.cancelled_orders(f.hl7_segment("OBR"), f.hl7_segment("ORC"), f.patient_lookup)
 
 
 def contraindications(spark: SparkSession, root: str) -> DataFrame:
+    """Medications given despite a contraindicating diagnosis."""
     f = Feeds(spark, root)
     return me.contraindications(_med_inputs(f), f.raw("contra_rules"))
 
 
 def medication_errors(spark: SparkSession, root: str) -> DataFrame:
+    """All medication-error incidents, one per error ID."""
     return _errors(Feeds(spark, root))
 
 
 def errors_with_encounter(spark: SparkSession, root: str) -> DataFrame:
+    """Each error with the patient's encounter around the incident time."""
     return _linked(Feeds(spark, root))
 
 
 def errors_in_horizon(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Errors from 2008-01-01 up to ``as_of``."""
     f = Feeds(spark, root)
     return me.errors_in_horizon(_linked(f), _as_of(f, as_of))
 
 
 def errors_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Errors with unknown severity, reaction and provider spelled out."""
     return me.errors_enriched(_linked(Feeds(spark, root)))
 
 
 def errors_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Medication errors per month."""
     return me.errors_monthly(me.errors_enriched(_linked(Feeds(spark, root))))
 
 
 def monthly_denominators(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients and encounters admitted per month."""
     return me.monthly_denominators(Feeds(spark, root).encounter_union)
 
 
 def errors_per_1000_members(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly errors per 1,000 admitted patients."""
     f = Feeds(spark, root)
     return me.errors_per_1000_members(me.errors_monthly(me.errors_enriched(_linked(f))),
                                       me.monthly_denominators(f.encounter_union))
 
 
 def errors_per_1000_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly errors per 1,000 admitted encounters."""
     f = Feeds(spark, root)
     return me.errors_per_1000_encounters(me.errors_monthly(me.errors_enriched(_linked(f))),
                                          me.monthly_denominators(f.encounter_union))
@@ -437,6 +491,7 @@ def errors_per_1000_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or sentinel values per column and group of key Silver and Gold tables."""
     f = Feeds(spark, root)
     linked = _linked(f)
     return (quality.dq_missing(_silver_allergy(f), "silver_allergy", ["event_dt"], by="source_system")
@@ -446,6 +501,7 @@ def dq_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct keys for tables that promise a key."""
     f = Feeds(spark, root)
     return (quality.dq_duplicates(_errors(f), "medication_errors", ["error_id"])
             .unionByName(quality.dq_duplicates(f.facility_crosswalk, "facility_crosswalk", ["name_key"]))
@@ -456,6 +512,7 @@ def dq_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_time_range(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Earliest and latest times of key event columns and rows after ``as_of``."""
     f = Feeds(spark, root)
     t = _as_of(f, as_of)
     return (quality.dq_time_range(_errors(f), "medication_errors", "incident_ts", t)
@@ -465,10 +522,12 @@ def dq_time_range(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def dq_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Sanity counts over the immunization coverage mart."""
     return quality.dq_coverage(immunization_coverage(spark, root))
 
 
 def dq_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk rows per source priority and blank names."""
     f = Feeds(spark, root)
     return (quality.dq_crosswalk(f.provider_crosswalk, "provider")
             .unionByName(quality.dq_crosswalk(f.facility_crosswalk, "facility"))
