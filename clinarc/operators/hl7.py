@@ -482,3 +482,48 @@ SELECT filename, file_row_number, message_id,
        patient_id
 FROM al1
 """
+
+
+def _segment_sql(segment: str, columns: str) -> str:
+    """Reference statement of one segment table: ``columns`` are SQL expressions
+    over the line ``s.line``, followed by the message's patient ID."""
+    return _MESSAGE_PATIENT_CTES + f"""
+SELECT s.filename, s.file_row_number, s.message_id, {columns}, b.patient_id
+FROM ml s LEFT JOIN best b ON s.filename = b.filename AND s.message_id = b.message_id
+WHERE s.segment_type = '{segment}'
+"""
+
+
+def _p(n: int, m: int | None = None) -> str:
+    part = f"split_part(s.line, '|', {n})"
+    return part if m is None else f"split_part({part}, '^', {m})"
+
+
+def _ts_sql(raw: str) -> str:
+    return (f"CASE WHEN regexp_full_match(left({raw}, 14), '[0-9]{{14}}') "
+            f"THEN try_strptime(left({raw}, 14), '%Y%m%d%H%M%S') "
+            f"WHEN regexp_full_match({raw}, '[0-9]{{8}}') THEN try_strptime({raw}, '%Y%m%d') END")
+
+
+# Reference statements of further segment tables (tables registered as above).
+HL7_EVN_SEGMENTS_SQL = _segment_sql("EVN", ", ".join([
+    f"{_p(2)} AS event_type_code", f"{_p(3)} AS recorded_dt_raw", f"{_ts_sql(_p(3))} AS recorded_ts",
+    f"{_p(4)} AS planned_dt_raw", f"{_ts_sql(_p(4))} AS planned_ts", f"{_p(5)} AS event_reason_code",
+    f"{_p(6)} AS operator_id_raw", f"{_p(7)} AS event_occurred_raw", f"{_ts_sql(_p(7))} AS event_occurred_ts",
+    f"{_p(8)} AS event_facility"]))
+HL7_DG1_SEGMENTS_SQL = _segment_sql("DG1", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(3)} AS coding_method", f"{_p(4, 1)} AS diagnosis_code",
+    f"{_p(4, 2)} AS diagnosis_text", f"{_p(4, 3)} AS diagnosis_system", f"{_p(5)} AS diagnosis_desc",
+    f"{_p(7)} AS diagnosis_dt_raw", f"{_ts_sql(_p(7))} AS diagnosis_ts", f"{_p(8)} AS diagnosis_type"]))
+HL7_ORC_SEGMENTS_SQL = _segment_sql("ORC", ", ".join([
+    f"{_p(2)} AS order_control", f"{_p(3)} AS placer_order_number", f"{_p(4)} AS filler_order_number",
+    f"{_p(6)} AS order_status", f"{_p(10)} AS transaction_dt_raw", f"{_ts_sql(_p(10))} AS transaction_ts",
+    f"{_p(13, 1)} AS ordering_provider_id", f"{_p(13, 2)} AS ordering_provider_last",
+    f"{_p(13, 3)} AS ordering_provider_first"]))
+HL7_OBR_SEGMENTS_SQL = _segment_sql("OBR", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(3)} AS placer_order_number", f"{_p(4)} AS filler_order_number",
+    f"{_p(5, 1)} AS service_code", f"{_p(5, 2)} AS service_text", f"{_p(5, 3)} AS service_system",
+    f"{_p(6)} AS priority", f"{_p(8)} AS observation_dt_raw", f"{_ts_sql(_p(8))} AS observation_ts",
+    f"{_p(26)} AS result_status"]))
+HL7_NTE_SEGMENTS_SQL = _segment_sql("NTE", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(3)} AS source", f"{_p(4)} AS comment"]))

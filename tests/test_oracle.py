@@ -24,6 +24,11 @@ CASES = [
     ("hl7_message_lines", hl7.HL7_MESSAGE_LINES_SQL, q.hl7_message_lines),
     ("hl7_pid_segments", hl7.HL7_PID_SEGMENTS_SQL, q.hl7_pid_segments),
     ("hl7_al1_segments", hl7.HL7_AL1_SEGMENTS_SQL, q.hl7_al1_segments),
+    ("hl7_evn_segments", hl7.HL7_EVN_SEGMENTS_SQL, q.hl7_evn_segments),
+    ("hl7_dg1_segments", hl7.HL7_DG1_SEGMENTS_SQL, q.hl7_dg1_segments),
+    ("hl7_orc_segments", hl7.HL7_ORC_SEGMENTS_SQL, q.hl7_orc_segments),
+    ("hl7_obr_segments", hl7.HL7_OBR_SEGMENTS_SQL, q.hl7_obr_segments),
+    ("hl7_nte_segments", hl7.HL7_NTE_SEGMENTS_SQL, q.hl7_nte_segments),
     ("csv_file_report", csv_bronze.CSV_FILE_REPORT_SQL, q.csv_file_report),
     ("allergen_standardize", allergy.ALLERGEN_STANDARDIZE_SQL, q.allergen_standardize),
 ]
