@@ -527,3 +527,25 @@ HL7_OBR_SEGMENTS_SQL = _segment_sql("OBR", ", ".join([
     f"{_p(26)} AS result_status"]))
 HL7_NTE_SEGMENTS_SQL = _segment_sql("NTE", ", ".join([
     f"{_p(2)} AS set_id", f"{_p(3)} AS source", f"{_p(4)} AS comment"]))
+HL7_GT1_SEGMENTS_SQL = _segment_sql("GT1", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(4, 1)} AS guarantor_last_name", f"{_p(4, 2)} AS guarantor_first_name",
+    f"{_p(6)} AS guarantor_address_raw", f"{_p(6, 1)} AS guarantor_street_1", f"{_p(6, 3)} AS guarantor_city",
+    f"{_p(7)} AS guarantor_phone_home", f"{_p(8)} AS guarantor_phone_business", f"{_p(9)} AS guarantor_dob_raw",
+    f"{_ts_sql(_p(9))} AS guarantor_dob_ts", f"{_p(10)} AS guarantor_sex", f"{_p(12)} AS guarantor_relationship",
+    f"{_p(15)} AS guarantor_ssn"]))
+HL7_IN1_SEGMENTS_SQL = _segment_sql("IN1", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(3, 1)} AS plan_id_code", f"{_p(3, 2)} AS plan_id_desc",
+    f"{_p(4, 1)} AS company_id_code", f"{_p(4, 2)} AS company_id_desc", f"{_p(5)} AS company_name",
+    f"{_p(6, 1)} AS company_street_1", f"{_p(6, 3)} AS company_city", f"{_p(6, 4)} AS company_state",
+    f"{_p(6, 5)} AS company_postal", f"{_p(7)} AS company_contact_person", f"{_p(8)} AS company_phone",
+    f"{_p(11)} AS group_name", f"{_p(16, 1)} AS plan_type_code", f"{_p(17, 1)} AS insured_last_name",
+    f"{_p(17, 2)} AS insured_first_name", f"{_p(18)} AS insured_relationship", f"{_p(19)} AS insured_dob_raw",
+    f"{_ts_sql(_p(19))} AS insured_dob_ts", f"{_p(20)} AS insured_address_raw", f"{_p(21)} AS assign_benefits",
+    f"{_p(22)} AS coordination_of_benefits", f"{_p(25)} AS notice_admission_dt_raw",
+    f"{_ts_sql(_p(25))} AS notice_admission_ts"]))
+HL7_OBX_SEGMENTS_SQL = _segment_sql("OBX", ", ".join([
+    f"{_p(2)} AS set_id", f"{_p(3)} AS value_type", f"{_p(4, 1)} AS observation_code",
+    f"{_p(4, 2)} AS observation_text", f"{_p(4, 3)} AS observation_system", f"{_p(6)} AS observation_value",
+    f"{_p(7, 1)} AS units_code", f"{_p(7, 2)} AS units_text", f"{_p(8)} AS reference_range",
+    f"{_p(9)} AS abnormal_flags", f"{_p(12)} AS result_status", f"{_p(15)} AS observation_dt_raw",
+    f"{_ts_sql(_p(15))} AS observation_ts"]))

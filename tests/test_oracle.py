@@ -29,6 +29,9 @@ CASES = [
     ("hl7_orc_segments", hl7.HL7_ORC_SEGMENTS_SQL, q.hl7_orc_segments),
     ("hl7_obr_segments", hl7.HL7_OBR_SEGMENTS_SQL, q.hl7_obr_segments),
     ("hl7_nte_segments", hl7.HL7_NTE_SEGMENTS_SQL, q.hl7_nte_segments),
+    ("hl7_gt1_segments", hl7.HL7_GT1_SEGMENTS_SQL, q.hl7_gt1_segments),
+    ("hl7_in1_segments", hl7.HL7_IN1_SEGMENTS_SQL, q.hl7_in1_segments),
+    ("hl7_obx_segments", hl7.HL7_OBX_SEGMENTS_SQL, q.hl7_obx_segments),
     ("csv_file_report", csv_bronze.CSV_FILE_REPORT_SQL, q.csv_file_report),
     ("allergen_standardize", allergy.ALLERGEN_STANDARDIZE_SQL, q.allergen_standardize),
 ]
