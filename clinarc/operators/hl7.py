@@ -424,7 +424,8 @@ pid1 AS (
          generate_subscripts(string_split(split_part(line, '|', 4), '~'), 1) AS idx
   FROM pid1
 ), best AS (
-  SELECT filename, message_id, split_part(rep, '^', 1) AS patient_id FROM (
+  SELECT filename, message_id, split_part(rep, '^', 1) AS patient_id, split_part(rep, '^', 4) AS patient_id_auth,
+         split_part(rep, '^', 5) AS patient_id_type, split_part(rep, '^', 6) AS patient_id_facility FROM (
     SELECT *, row_number() OVER (
       PARTITION BY filename, message_id
       ORDER BY CASE WHEN split_part(rep, '^', 5) IN ('MR', 'PI', 'RI') THEN 0 ELSE 1 END,
@@ -549,3 +550,15 @@ HL7_OBX_SEGMENTS_SQL = _segment_sql("OBX", ", ".join([
     f"{_p(7, 1)} AS units_code", f"{_p(7, 2)} AS units_text", f"{_p(8)} AS reference_range",
     f"{_p(9)} AS abnormal_flags", f"{_p(12)} AS result_status", f"{_p(15)} AS observation_dt_raw",
     f"{_ts_sql(_p(15))} AS observation_ts"]))
+
+HL7_MESSAGE_INDEX_SQL = _MESSAGE_PATIENT_CTES + r""", msg AS (
+  SELECT filename, message_id, count(*) AS segment_count, max(load_ts) AS load_ts,
+         arg_min(CASE WHEN segment_type = 'MSH' THEN line END, (segment_type <> 'MSH', file_row_number, line)) AS msh
+  FROM ml WHERE message_id IS NOT NULL GROUP BY filename, message_id
+)
+SELECT m.filename, m.message_id, split_part(m.msh, '|', 9) AS message_type,
+       CASE WHEN regexp_full_match(left(split_part(m.msh, '|', 7), 14), '[0-9]{14}')
+            THEN try_strptime(left(split_part(m.msh, '|', 7), 14), '%Y%m%d%H%M%S') END AS message_ts,
+       m.segment_count, b.patient_id, b.patient_id_auth, b.patient_id_type, b.patient_id_facility, m.load_ts
+FROM msg m LEFT JOIN best b ON m.filename = b.filename AND m.message_id = b.message_id
+"""

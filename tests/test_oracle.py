@@ -22,6 +22,7 @@ def _rows(rows):
 
 CASES = [
     ("hl7_message_lines", hl7.HL7_MESSAGE_LINES_SQL, q.hl7_message_lines),
+    ("hl7_message_index", hl7.HL7_MESSAGE_INDEX_SQL, q.hl7_message_index),
     ("hl7_pid_segments", hl7.HL7_PID_SEGMENTS_SQL, q.hl7_pid_segments),
     ("hl7_al1_segments", hl7.HL7_AL1_SEGMENTS_SQL, q.hl7_al1_segments),
     ("hl7_evn_segments", hl7.HL7_EVN_SEGMENTS_SQL, q.hl7_evn_segments),
