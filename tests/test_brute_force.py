@@ -65,3 +65,56 @@ def test_first_contact_matches_brute_force(spark, data_root):
         expected.append((n["mpi_id"], n["encounter_id"], n["notif_ts"], n["source_system"],
                          best["contact_ts"] if best else None, best["contact_type"] if best else None, hours))
     assert got == sorted(expected, key=repr)
+
+
+def test_immunization_coverage_matches_brute_force(spark, data_root):
+    from clinarc.operators import immunization
+    from clinarc.plans import queries
+
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    enriched = queries._imm_enriched(f)
+    ev = [r.asDict() for r in enriched.collect()]
+    slice_cols = immunization.SLICE
+
+    def sl(e):
+        return tuple(e[c] for c in slice_cols)
+
+    def ym(e):
+        return (e["imm_date"].year, e["imm_date"].month)
+
+    expected = {}
+    for key in {(ym(e), e["clinical_group"], sl(e)) for e in ev}:
+        (y, m), g, s = key
+        in_slice = [e for e in ev if sl(e) == s]
+        month = [e for e in in_slice if ym(e) == (y, m)]
+        upto = [e for e in in_slice if ym(e) <= (y, m)]
+        vac_m = {e["patient_id"] for e in month if e["clinical_group"] == g}
+        all_m = {e["patient_id"] for e in month}
+        vac_e = {e["patient_id"] for e in upto if e["clinical_group"] == g}
+        all_e = {e["patient_id"] for e in upto}
+        expected[(y, m, g, *s)] = (len(vac_m), len(all_m), sum(1 for e in month if e["clinical_group"] == g),
+                                   len(vac_e), len(all_e))
+    got = {(r.year, r.month, r.clinical_group, *[r[c] for c in slice_cols]):
+           (r.patients_vaccinated_in_month, r.patients_in_month, r.events_count,
+            r.patients_vaccinated_ever_to_date, r.patients_ever_to_date)
+           for r in immunization.immunization_coverage(enriched).collect()}
+    assert got == expected
+
+
+def test_readmit_48h_matches_brute_force(spark, data_root):
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    enc = f.encounter_union
+    recs = [r.asDict() for r in enc.distinct().collect()]
+
+    def hours(a, b):
+        a0 = a.replace(minute=0, second=0, microsecond=0)
+        b0 = b.replace(minute=0, second=0, microsecond=0)
+        return (b0 - a0).total_seconds() // 3600
+
+    expected = {(a["mpi_id"], a["encounter_id"], a["discharge_ts"], b["encounter_id"], b["admit_ts"])
+                for a in recs for b in recs
+                if a["mpi_id"] is not None and a["mpi_id"] == b["mpi_id"] and a["discharge_ts"] is not None
+                and b["admit_ts"] is not None and b["admit_ts"] > a["discharge_ts"]
+                and hours(a["discharge_ts"], b["admit_ts"]) <= 48}
+    got = [tuple(r) for r in followup.readmit_48h(enc).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
