@@ -1,6 +1,7 @@
 """Gold operators against plain-Python brute force on the real sample's Silver inputs."""
 
 import datetime as dt
+import re
 
 from clinarc.operators import followup, readmission
 from clinarc.plans.feeds import Feeds
@@ -118,3 +119,51 @@ def test_readmit_48h_matches_brute_force(spark, data_root):
                 and hours(a["discharge_ts"], b["admit_ts"]) <= 48}
     got = [tuple(r) for r in followup.readmit_48h(enc).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_error_encounter_link_matches_brute_force(spark, data_root):
+    from clinarc.operators import medication_errors as me
+    from clinarc.plans import queries
+
+    f = Feeds(spark, f"{data_root}/sf0.01")
+    errors = queries._errors(f)
+    enc = [r.asDict() for r in f.encounter_union.collect()]
+    span = dt.timedelta(hours=48)
+    expected = {}
+    for e in (r.asDict() for r in errors.collect()):
+        cands = [c for c in enc if c["mpi_id"] is not None and c["mpi_id"] == e["patient_key"]
+                 and c["admit_ts"] is not None and e["incident_ts"] is not None
+                 and c["admit_ts"] - span <= e["incident_ts"] <= (c["discharge_ts"] or c["admit_ts"]) + span]
+        best = min(cands, key=lambda c: (abs((c["admit_ts"] - e["incident_ts"]).total_seconds()), c["admit_ts"],
+                                         c["encounter_id"] or ""), default=None)
+        expected[e["error_id"]] = (best["encounter_id"], best["admit_ts"]) if best else (None, None)
+    got = {r.error_id: (r.encounter_id, r.admit_ts)
+           for r in me.errors_with_encounter(errors, f.encounter_union).collect()}
+    assert got == expected
+
+
+def test_ade_events_match_brute_force(spark, data_root):
+    from clinarc.operators import allergy
+    from clinarc.plans import queries
+
+    sa = queries._silver_allergy(Feeds(spark, f"{data_root}/sf0.01"))
+    rows = [r.asDict() for r in sa.where("event_dt is not null").collect()]
+
+    def agent(r):
+        v = next((x for x in (r["standard_display"], r["display_group"], r["code"]) if x is not None), "UNKNOWN")
+        return re.sub(r"\s*\((SUBSTANCE|ORGANISM|FINDING)\)\s*", "", v.upper())
+
+    def nl(v):
+        return (v is None, v or "")
+
+    best = {}
+    for r in rows:
+        k = (r["mpi_id"], r["event_dt"].date(), agent(r))
+        rank = (-r["event_dt"].timestamp(), nl(r["source_system"]), nl(r["code"]), nl(r["standard_display"]))
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, r)
+    got = {(r.mpi_id, r.event_dt.date(), r.agent_norm): (r.event_dt, r.source_system, r.code)
+           for r in allergy.ade_events(sa).collect()}
+    assert set(got) == set(best)
+    for k, (_, r) in best.items():
+        assert got[k][0] == r["event_dt"]
