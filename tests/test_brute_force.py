@@ -1,8 +1,11 @@
 """Gold operators against plain-Python brute force on the real sample's Silver inputs."""
 
 import datetime as dt
+import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from clinarc.operators import followup, readmission
 from clinarc.plans.feeds import Feeds
 
@@ -167,3 +170,36 @@ def test_ade_events_match_brute_force(spark, data_root):
     assert set(got) == set(best)
     for k, (_, r) in best.items():
         assert got[k][0] == r["event_dt"]
+
+
+def test_patient_crosswalk_matches_brute_force(spark, data_root):
+    from clinarc.operators import silver
+
+    f = Feeds(spark, f"{data_root}/sf0.01")
+    recs = silver.patient_records(f.bronze("patients"), f.pid, f.ccda_people).collect()
+    groups = {}
+    for r in recs:
+        parts = [r.first, r.last, r.dob, r.sex]
+        if all(p is not None for p in parts):
+            key = "|".join([r.first, r.last, r.dob.isoformat(), r.sex])
+            mpi = hashlib.md5(key.encode("utf-8")).hexdigest()
+        elif r.source_id is not None:
+            mpi = f"MPI-{r.feed}-{r.source_id}"
+        else:
+            continue
+        groups.setdefault(mpi, []).append(r)
+    got = {r.mpi_id: r for r in f.patient_crosswalk.collect()}
+    assert set(got) == set(groups)
+    order = ("CSV", "HL7", "CCDA")
+    for mpi, rs in groups.items():
+        for feed in order:
+            ids = [r.source_id for r in rs if r.feed == feed and r.source_id is not None]
+            assert got[mpi][f"{feed.lower()}_patient_id"] == (min(ids) if ids else None)
+        assert got[mpi].source_priority == next(fd for fd in order if any(r.feed == fd for r in rs))
+
+
+def test_upper_case_mapping_agrees_with_python(spark, data_root):
+    # The match key upper-cases names in Spark; check it agrees with Python's mapping on the sample's names.
+    pid = Feeds(spark, f"{data_root}/sf0.01").pid
+    rows = pid.select("last_name", F.upper("last_name").alias("up")).distinct().collect()
+    assert all(r.up == r.last_name.upper() for r in rows)
