@@ -203,3 +203,32 @@ def test_upper_case_mapping_agrees_with_python(spark, data_root):
     pid = Feeds(spark, f"{data_root}/sf0.01").pid
     rows = pid.select("last_name", F.upper("last_name").alias("up")).distinct().collect()
     assert all(r.up == r.last_name.upper() for r in rows)
+
+
+def test_silver_allergy_matches_brute_force(spark, data_root):
+    from clinarc.operators import allergy
+    from clinarc.plans import queries
+
+    f = Feeds(spark, f"{data_root}/sf0.01")
+    canonical = queries._canonical(f)
+    normalized = allergy.allergy_normalize(canonical)
+    rows = [r.asDict() for r in normalized.collect()]
+    rows += [dict(r.asDict(), standard_display=r.display, display_group=None)
+             for r in canonical.where("source_system = 'CCDA'").collect()]
+
+    def nl(v):
+        return (v is None, v or "")
+
+    best = {}
+    for r in rows:
+        k = (r["mpi_id"], r["code"], r["event_dt"], r["source_system"])
+        rank = tuple(nl(r[c]) for c in ("standard_display", "category", "severity", "reaction_text",
+                                         "patient_source_id"))
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, r)
+    got = {(r.mpi_id, r.code, r.event_dt, r.source_system): r
+           for r in allergy.silver_allergy(normalized, canonical).collect()}
+    assert set(got) == set(best)
+    for k, (_, r) in best.items():
+        for c in ("standard_display", "category", "severity", "reaction_text", "patient_source_id"):
+            assert got[k][c] == r[c]
