@@ -232,3 +232,48 @@ def test_silver_allergy_matches_brute_force(spark, data_root):
     for k, (_, r) in best.items():
         for c in ("standard_display", "category", "severity", "reaction_text", "patient_source_id"):
             assert got[k][c] == r[c]
+
+
+def test_ade_monthly_matches_brute_force(spark, data_root):
+    from clinarc.operators import allergy
+    from clinarc.plans import queries
+
+    sa = queries._silver_allergy(Feeds(spark, f"{data_root}/sf0.01"))
+    ev = [r.asDict() for r in allergy.ade_events(sa).collect()]
+    members = {}
+    for r in sa.where("event_dt is not null").collect():
+        members.setdefault(r.event_dt.date().replace(day=1), set()).add(r.mpi_id)
+    expected = {}
+    for month in {e["event_dt"].date().replace(day=1) for e in ev}:
+        rows = [e for e in ev if e["event_dt"].date().replace(day=1) == month]
+        expected[month] = (len({e["agent_norm"] for e in rows if e["is_drug_event"] == 1}),
+                           len({e["agent_norm"] for e in rows}), len(members.get(month, set())))
+    got = {r.period_month: (r.ade_events_drug, r.ade_events_all, r.members_obs)
+           for r in allergy.ade_monthly(allergy.ade_events(sa), sa).collect()}
+    assert got == {m: v for m, v in expected.items() if v[2] > 0}
+
+
+def test_followup_monthly_matches_brute_force(spark, data_root):
+    from clinarc.plans import queries
+
+    f = Feeds(spark, f"{data_root}/sf0.01")
+    kpi = [r.asDict() for r in queries._kpi(f).collect()]
+    rank = {"CSV": 1, "HL7": 2}
+    enc = {}
+    for r in f.encounter_union.where("encounter_id is not null").collect():
+        ids = (r.provider_id, r.facility_id, r.payer_id)
+        # First by source priority, then the smallest IDs with NULL first, as a struct minimum orders them.
+        key = (rank.get(r.source_system, 3), tuple((v is not None, v or "") for v in ids))
+        if r.encounter_id not in enc or key < enc[r.encounter_id][0]:
+            enc[r.encounter_id] = (key, ids)
+    expected = {}
+    for k in kpi:
+        ids = enc.get(k["encounter_id"], (None, (None, None, None)))[1]
+        g = (k["notif_ts"].date().replace(day=1), *ids)
+        n, e, fu = expected.get(g, (0, 0, 0))
+        elig = k["readmit_48h_flag"] == 0
+        expected[g] = (n + 1, e + elig, fu + (elig and k["followup_48h_flag"] == 1))
+    got = {(r.kpi_month, r.provider_id, r.facility_id, r.payer_id): (r.disch_notif_cnt, r.eligible_cnt,
+                                                                     r.followup_48h_cnt)
+           for r in queries.followup_kpi_monthly(spark, f"{data_root}/sf0.01").collect()}
+    assert got == expected
