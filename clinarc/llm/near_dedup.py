@@ -33,6 +33,7 @@ BRANCHES = 2
 POSITIONS = 32
 MAX_DEPTH = 12
 PIVOTS = 8
+_FEW = 16
 _ROOT = TREES * BRANCHES
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -46,7 +47,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, node_size: int = 512
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, node_size: int = 2048
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -197,7 +198,7 @@ def _link_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
 
 def link_sets(ids: list[int], sets: list[np.ndarray], fresh: list[bool], percent: int) -> list[tuple[int, int]]:
     """Compare every set marked ``fresh`` with all others; return links that span the similar ones."""
-    sizes = np.array([len(s) for s in sets], np.int64)
+    sizes = np.array([len(s) for s in sets], np.int32)
     common = _common(sets)
     similar = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (sizes > 0)[:, None] & (sizes > 0)
     similar &= np.array(fresh)[:, None] | np.array(fresh)
@@ -214,17 +215,24 @@ def link_sets(ids: list[int], sets: list[np.ndarray], fresh: list[bool], percent
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Intersection sizes of all pairs, from the shingles that two sets or more have."""
+    """Intersection sizes of all pairs, from the shingles that two sets or more have.
+
+    Pairs are counted one by one for shingles of few sets, and by matrix products
+    for the frequent ones, which are few.
+    """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        low, high = np.searchsorted(column, (at, at + 4096))
-        has = np.zeros((len(sets), 4096), np.float32)
-        has[owner[low:high], column[low:high] - at] = 1
-        common += (has @ has.T).astype(np.int64)
+    owner = owner[np.argsort(column, kind="stable")]
+    starts = np.cumsum(count) - count
+    common = np.zeros((len(sets), len(sets)), np.int32)
+    for n in range(2, _FEW + 1):
+        own = owner[starts[count == n][:, None] + np.arange(n)]
+        np.add.at(common, (own[:, :, None], own[:, None, :]), 1)
+    frequent = np.flatnonzero(count > _FEW)
+    for at in range(0, len(frequent), 4096):
+        part = frequent[at : at + 4096]
+        has = np.zeros((len(sets), len(part)), np.float32)
+        for k, (start, n) in enumerate(zip(starts[part], count[part], strict=True)):
+            has[owner[start : start + n], k] = 1
+        common += (has @ has.T).astype(np.int32)
     return common
