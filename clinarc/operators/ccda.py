@@ -9,8 +9,6 @@ result is one row per file holding arrays per domain.  Everything after that
 
 from __future__ import annotations
 
-import functools
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +33,16 @@ def parsed_schema() -> T.StructType:
     sec_t = T.StructType([T.StructField("section_no", T.IntegerType()), T.StructField("title", _S),
                           T.StructField("code", _S), T.StructField("code_system", _S)])
     nar_t = T.StructType([T.StructField("section_no", T.IntegerType()), T.StructField("title", _S),
-                          T.StructField("row_no", T.IntegerType()), T.StructField("headers", T.ArrayType(_S)),
-                          T.StructField("cells", T.ArrayType(_S))])
+                          T.StructField("row_no", T.IntegerType()), T.StructField("cells", T.ArrayType(_S))])
+    unc_t = T.StructType([T.StructField("section_no", T.IntegerType()), T.StructField("domain", _S)])
     demo_t = T.StructType([T.StructField(n, _S) for n in ccda_parse.DEMOGRAPHIC_FIELDS])
     return T.StructType(
         [T.StructField("file_name", _S), T.StructField("load_ts", T.TimestampNTZType())]
         + [T.StructField(n, _S) for n in ("status", "reason", "header_md5", "document_id_ext", "document_id_root")]
         + [T.StructField("patient_ids", T.ArrayType(id_t)), T.StructField("sections", T.ArrayType(sec_t))]
         + [T.StructField(d, T.ArrayType(_spark_struct(f))) for d, f in ccda_parse.DOMAIN_FIELDS.items()]
-        + [T.StructField("narrative", T.ArrayType(nar_t)), T.StructField("demographics", demo_t)]
+        + [T.StructField("narrative", T.ArrayType(nar_t)), T.StructField("uncoded", T.ArrayType(unc_t))]
+        + [T.StructField("demographics", demo_t)]
     )
 
 
@@ -61,12 +60,55 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def ccda_parse_documents(docs: DataFrame, extended_plan_of_care: bool = False) -> DataFrame:
-    """Validate and parse the counted version of every file.
+# Where narrative tables keep the fields of entries that a section does not code:
+# header texts by field, the preferred one first.
+_TIMES = {"start_raw": ("start", "start date", "start time"), "stop_raw": ("stop", "stop date", "stop time", "end")}
+_CODES = ("code", "code / system", "code system")
+NARRATIVE_COLUMNS: dict[str, dict[str, tuple[str, ...]]] = {
+    "allergies": {**_TIMES, "substance_desc": ("description", "substance", "allergen")},
+    "plan_of_care": {**_TIMES, "description": ("description", "plan", "care plan", "activity")},
+    "social_history": {**_TIMES, "description": ("description", "item", "topic"),
+                       "value": ("value", "result", "answer"), "unit": ("unit",)},
+}
+
+
+def narrative_body() -> Column:
+    """The table rows below the header row, each with the lower-cased headers; blank rows go."""
+    rows = F.col("narrative")
+
+    def body(row: Column) -> Column:
+        head = F.filter(rows, lambda h: (h["section_no"] == row["section_no"]) & (h["row_no"] == 0))
+        headers = F.transform(F.get(head, 0)["cells"], F.lower)
+        return F.struct(row["section_no"], row["title"], row["row_no"], headers.alias("headers"), row["cells"])
+
+    return F.transform(F.filter(rows, lambda r: (r["row_no"] > 0) & F.exists(r["cells"], lambda c: c != "")), body)
 
-    ``extended_plan_of_care`` also reads "plan of treatment" sections, the
-    plan-of-care section code and template, procedures and organizer components,
-    and narrative goal and instruction columns.
+
+def _with_narrative(domain: str) -> Column:
+    """A domain's coded entries, and the narrative rows of its sections that have none."""
+    uncoded = F.transform(F.filter("uncoded", lambda u: u["domain"] == domain), lambda u: u["section_no"])
+    fields = [name for name, _ in ccda_parse.DOMAIN_FIELDS[domain]]
+
+    def entry(row: Column) -> Column:
+        def cell(names: tuple[str, ...]) -> Column:
+            return F.coalesce(*(F.get(row["cells"], F.array_position(row["headers"], n).cast("int") - 1) for n in names), F.lit(""))
+
+        code = cell(_CODES)  # a bare code, or the URL of its system before it
+        system = F.regexp_extract(code, r"^(http\S*)\s", 1)
+        found = {k: cell(names) for k, names in NARRATIVE_COLUMNS[domain].items()}
+        for name in fields:
+            if name.endswith("code_system") and "reaction" not in name:
+                found[name] = system
+            elif name.endswith("code") and "reaction" not in name:
+                found[name] = F.when(system != "", F.regexp_extract(code, r"(\S+)$", 1)).otherwise(code)
+        return F.struct(*(found.get(name, F.lit("")).alias(name) for name in fields))
+
+    rows = F.filter(narrative_body(), lambda r: F.array_contains(uncoded, r["section_no"]))
+    return F.concat(F.col(domain), F.transform(rows, entry))
+
+
+def ccda_parse_documents(docs: DataFrame) -> DataFrame:
+    """Validate and parse the counted version of every file.
 
     Returns one row per file_name with ``status`` (parsed / rejected / failed),
     ``reason``, ``load_ts``, the chosen identifiers and one array per domain."""
@@ -74,8 +116,7 @@ def ccda_parse_documents(docs: DataFrame, extended_plan_of_care: bool = False) -
     # Ship the parser by value, so executors need no copy of this package on
     # their Python path (only the standard library and pyarrow).
     cloudpickle.register_pickle_by_value(ccda_parse)
-    parse = functools.partial(ccda_parse.parse_batches, extended_plan_of_care=extended_plan_of_care)
-    parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(parse, parsed_schema())
+    parsed = latest.select("file_name", "doc", "load_ts").mapInArrow(ccda_parse.parse_batches, parsed_schema())
     ids = F.col("patient_ids")
     with_auth = F.filter(ids, lambda x: _nonempty(x["extension"]) & _nonempty(x["authority"]))
     with_ext = F.filter(ids, lambda x: _nonempty(x["extension"]))
@@ -110,8 +151,8 @@ def ccda_parse_documents(docs: DataFrame, extended_plan_of_care: bool = False) -
         F.when(is_parsed, document_id).alias("document_id"),
         F.when(is_parsed, ids_all).alias("ids_all"),
         "sections",
-        *DOMAINS,
-        "narrative",
+        *[_with_narrative(d).alias(d) if d in NARRATIVE_COLUMNS else F.col(d) for d in DOMAINS],
+        narrative_body().alias("narrative"),
         "demographics",
         "load_ts",
     )

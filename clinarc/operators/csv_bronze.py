@@ -61,9 +61,10 @@ ENTITY_COLUMNS: dict[str, tuple[str, ...]] = {
 
 # One cell: a quoted cell (with anything up to the next comma after its closing
 # quote) or a run of non-comma characters.  The line gets a leading comma so every
-# cell follows exactly one separator and no match is empty.
-_CELL = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"(.*)$'
+# cell follows exactly one separator and no match is empty.  Possessive repeats keep
+# the matcher's stack flat however long a cell is.
+_CELL = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def entity_of(filename: Column) -> Column:

@@ -71,9 +71,14 @@ def _source_rank() -> Column:
 
 def followup_kpi_monthly(kpi: DataFrame, enc_union: DataFrame) -> DataFrame:
     """Per month, provider, facility and payer: notifications, eligible ones (not
-    readmitted), those followed up within 48 hours, and the percentage."""
+    readmitted), those followed up within 48 hours, and the percentage.
+
+    An encounter known to several feeds takes its IDs from the first source that has
+    it, and there from the row with the fewest IDs missing."""
+    parties = ("provider_id", "facility_id", "payer_id")
+    unknown = sum(F.col(c).isNull().cast("int") for c in parties)  # within a source, the most complete row
     enc = enc_union.where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(
-        F.min(F.struct(_source_rank().alias("r"), "provider_id", "facility_id", "payer_id")).alias("_e")
+        F.min(F.struct(_source_rank().alias("r"), unknown.alias("u"), *parties)).alias("_e")
     ).select(F.col("encounter_id").alias("_eid"), "_e.provider_id", "_e.facility_id", "_e.payer_id")
     j = kpi.join(enc, kpi["encounter_id"] == enc["_eid"], "left")
     eligible = F.col("readmit_48h_flag") == 0

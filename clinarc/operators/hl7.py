@@ -238,7 +238,7 @@ def segment_layouts() -> dict[str, list[tuple[str, Column]]]:
                 ("patient_class", p(3)),
                 ("loc_point_of_care", p(4, 1)),
                 ("loc_room", room),
-                ("loc_room_numeric", room.try_cast("double")),
+                ("loc_room_numeric", F.when(room.rlike(r"^\d+(\.\d+)?$"), room.try_cast("double"))),
                 ("loc_facility", p(4, 4)),
                 ("loc_building", p(4, 7)),
                 ("loc_floor", p(4, 8)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clinarc.functions.columns import csv_ts, month_start
 from clinarc.operators.allergy import strip_semantic_tags
 from clinarc.operators.silver import resolve_mpi
-from clinarc.operators.temporal import epoch_day, epoch_micros
+from clinarc.operators.temporal import blocks_of_day, day_blocks, epoch_day, epoch_micros
 
 ERROR_COLUMNS = ("error_id", "error_type", "patient_key", "incident_ts", "drug", "allergen", "reaction", "severity",
                  "provider_id", "rule_id")
@@ -171,18 +171,18 @@ def errors_with_encounter(errors: DataFrame, enc_union: DataFrame, hours: int =
     ``[admit - hours, coalesce(discharge, admit) + hours]`` holds the incident,
     choosing the admit nearest the incident (ties: earlier admit, smaller ID).
 
-    Encounter windows are copied to each day they cover, and errors join on
-    (patient, incident day), so neither a hot patient nor a long history makes
-    a task compare every error with every encounter."""
+    Windows are covered by aligned blocks of 1, 2, 4 ... days, and errors join on
+    (patient, block) once per block size.  A hot patient is split over time, and
+    even a window of thousands of years makes a few dozen rows."""
     span = F.expr(f"INTERVAL {int(hours)} HOURS")
     e = enc_union.where(F.col("admit_ts").isNotNull() & F.col("mpi_id").isNotNull()).select(
         F.col("mpi_id").alias("_pk"), F.col("encounter_id").alias("_eid"), F.col("admit_ts").alias("_admit"),
         (F.col("admit_ts") - span).alias("_lo"),
         (F.coalesce(F.col("discharge_ts"), F.col("admit_ts")) + span).alias("_hi"),
     ).where(F.col("_hi") >= F.col("_lo")).distinct()
-    e = e.withColumn("_day", F.explode(F.sequence(epoch_day(F.col("_lo")), epoch_day(F.col("_hi")))))
-    err = errors.withColumn("_day", epoch_day(F.col("incident_ts")))
-    j = err.join(e, (err["patient_key"] == e["_pk"]) & (err["_day"] == e["_day"])
+    e = e.withColumn("_block", F.explode(day_blocks(epoch_day(F.col("_lo")), epoch_day(F.col("_hi")))))
+    err = errors.withColumn("_block", F.explode_outer(blocks_of_day(epoch_day(F.col("incident_ts")))))
+    j = err.join(e, (err["patient_key"] == e["_pk"]) & (err["_block"] == e["_block"])
                  & (err["incident_ts"] >= e["_lo"]) & (err["incident_ts"] <= e["_hi"]), "left")
     dist = F.abs(epoch_micros(F.col("_admit")) - epoch_micros(F.col("incident_ts")))
     order = F.struct(F.col("_admit").isNull(), dist, epoch_micros(F.col("_admit")), F.col("_eid"))

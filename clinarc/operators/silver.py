@@ -300,7 +300,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
     with safe casts (bad values NULL); a coverage given as a fraction (at most 1)
     is kept, a larger one is read as a percentage and divided by 100.
     ``record_source_id`` is a stable hash of the source row's lineage."""
-    cov = F.col("healthcare_coverage").try_cast("decimal(18,2)")
+    cov = F.col("healthcare_coverage").try_cast("decimal(18,4)")
     csv = csv_patients.select(
         F.col("id").alias("patient_id"), F.col("first").alias("first_name"), F.col("last").alias("last_name"),
         F.lit(None).cast("string").alias("middle"), "prefix", "suffix", "maiden",
@@ -310,7 +310,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         "county", "fips", F.col("lat").try_cast("decimal(9,6)").alias("lat"),
         F.col("lon").try_cast("decimal(9,6)").alias("lon"),
         F.col("healthcare_expenses").try_cast("decimal(18,2)").alias("healthcare_expenses"),
-        F.when(cov > 1, (cov / 100).cast("decimal(18,2)")).otherwise(cov).alias("healthcare_coverage"),
+        F.when(cov > 1, (cov / 100).cast("decimal(18,4)")).otherwise(cov).alias("healthcare_coverage"),
         F.col("income").try_cast("decimal(18,2)").alias("income"),
         F.lit("CSV").alias("source_system"),
         md5_hex(F.col("src_filename"), F.col("src_row_number").cast("string"), sep=":").alias("record_source_id"),
@@ -326,8 +326,8 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         "city", "state", F.col("postal_code").alias("zip"),
         F.lit(None).cast("string").alias("county"), F.lit(None).cast("string").alias("fips"),
         *[F.lit(None).cast("decimal(9,6)").alias(c) for c in ("lat", "lon")],
-        *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "healthcare_coverage",
-                                                               "income")],
+        *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "income")],
+        F.lit(None).cast("decimal(18,4)").alias("healthcare_coverage"),
         F.lit("HL7").alias("source_system"),
         md5_hex(F.col("filename"), F.col("file_row_number").cast("string"), sep=":").alias("record_source_id"),
     )
@@ -341,8 +341,8 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         F.col("street_address_line").alias("address"), "city", "state", F.col("postal_code").alias("zip"),
         F.lit(None).cast("string").alias("county"), F.lit(None).cast("string").alias("fips"),
         *[F.lit(None).cast("decimal(9,6)").alias(c) for c in ("lat", "lon")],
-        *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "healthcare_coverage",
-                                                               "income")],
+        *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "income")],
+        F.lit(None).cast("decimal(18,4)").alias("healthcare_coverage"),
         F.lit("CCDA").alias("source_system"),
         md5_hex(F.col("doc_id")).alias("record_source_id"),
     )

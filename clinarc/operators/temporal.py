@@ -28,6 +28,36 @@ def epoch_micros(ts: Column) -> Column:
             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
+# Day blocks: sizes 1, 2, 4 ... up to 2**22 days, counted from long before any date.
+_BLOCK_SIZES = 23
+_BEFORE_ALL_DAYS = 1_000_000
+
+
+def _block(size: Column, number: Column) -> Column:
+    return size.cast("long") * 2**32 + number
+
+
+def blocks_of_day(day: Column) -> Column:
+    """The block of every size that holds an epoch day; NULL for a NULL day."""
+    number = day.cast("long") + _BEFORE_ALL_DAYS
+    sizes = F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1))
+    return F.when(day.isNotNull(), F.transform(sizes, lambda k: _block(k, F.call_function("shiftright", number, k))))
+
+
+def day_blocks(first: Column, last: Column) -> Column:
+    """Blocks that cover the epoch days ``first`` to ``last``, each day exactly once.
+
+    At most two of each size are needed, so the longest range takes a few dozen."""
+    low, end = first.cast("long") + _BEFORE_ALL_DAYS, last.cast("long") + _BEFORE_ALL_DAYS + 1
+
+    def at(k: Column) -> Column:
+        a = -F.call_function("shiftright", -low, k)  # rounded up
+        b = F.call_function("shiftright", end, k)
+        return F.array_compact(F.array(F.when((a < b) & (a % 2 == 1), _block(k, a)), F.when((a < b) & (b % 2 == 1), _block(k, b - 1))))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1)), at))
+
+
 def next_event(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
                picks: dict[str, Column], strict: bool, null_salts: int = 1024) -> DataFrame:
     """Left rows (all kept, repeats included) plus, per name in ``picks``, the
@@ -61,13 +91,14 @@ def next_event(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_
         .otherwise(-1 - F.pmod(F.xxhash64("_l"), F.lit(null_salts)).cast("int"))
     ).withColumn("_us", F.coalesce(epoch_micros(F.col("_t")), F.lit(0).cast("long")))
 
-    same_day = Window.partitionBy("_k", "_day").orderBy("_us").rangeBetween(1 if strict else 0,
-                                                                           Window.unboundedFollowing)
+    # Latest first, so each minimum extends the one before it and a day costs linear time.
+    same_day = Window.partitionBy("_k", "_day").orderBy(-F.col("_us")).rangeBetween(Window.unboundedPreceding,
+                                                                                -1 if strict else 0)
     in_day = ev.select("_k", "_day", "_side", "_l", *names,
                        *[F.min(n).over(same_day).alias(f"_in_{n}") for n in names])
     per_day = in_day.where(F.col("_k").isNotNull()).groupBy("_k", "_day").agg(
         *[F.min(n).alias(f"_dmin_{n}") for n in names])
-    later = Window.partitionBy("_k").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("_k").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select("_k", "_day", *[F.min(f"_dmin_{n}").over(later).alias(f"_c_{n}") for n in names])
     got = in_day.where(F.col("_side") == 1).join(carry, ["_k", "_day"], "left")
     return got.select("_l.*", *[F.least(F.col(f"_in_{n}"), F.col(f"_c_{n}")).alias(n) for n in names])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, csv_bronze, hl7, silver
-from clinarc.session import scratch_path
+from clinarc.session import remove_at_exit, scratch_path
 from clinarc.sources.landing import load_raw
 
 
@@ -26,12 +26,14 @@ def materialize(df: DataFrame, name: str = "stage", sort_within: list[str] | Non
     the C-CDA parse) that many downstream branches read: the expensive work runs
     once, a lost executor later re-reads the stored table instead of recomputing
     from raw text, and downstream plans start from a plain scan.  Without
-    ``spark.checkpoint.dir`` the plan stays lazy."""
+    ``spark.checkpoint.dir`` the plan stays lazy.  The folder goes when the
+    session's JVM ends."""
     spark = df.sparkSession
     if not spark.conf.get("spark.checkpoint.dir", None):
         return df
     path = scratch_path(spark, name)
-    (df.sortWithinPartitions(*sort_within) if sort_within else df).write.mode("overwrite").parquet(path)
+    (df.sortWithinPartitions(*sort_within) if sort_within else df).write.parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

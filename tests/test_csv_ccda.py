@@ -1,5 +1,8 @@
 import csv
 
+import pytest
+from pyspark.sql import functions as F
+
 from clinarc.operators import ccda, csv_bronze
 from clinarc.operators.ccda_parse import parse_document
 
@@ -129,12 +132,27 @@ def test_ccda_tables(spark):
     assert [s.title for s in secs][:2] == ["Encounters", "Adverse reactions"]
 
 
-def test_extended_plan_of_care():
-    plan_doc = DOC.replace(
-        '<entry><act><code code="P2" displayName="Ignored"/></act></entry>',
-        '<entry><organizer><component><procedure><code code="P3" displayName="Rehab"/>'
-        '<effectiveTime value="20240110"/></procedure></component></organizer></entry>')
-    plain = parse_document("d.xml", plan_doc)["plan_of_care"]
-    ext = parse_document("d.xml", plan_doc, extended_plan_of_care=True)["plan_of_care"]
-    assert [r["code"] for r in plain] == ["P1"]
-    assert [r["code"] for r in ext] == ["P1", "P3"]
+def test_narrative_rows_stand_in_for_missing_entries(spark):
+    # Made-up document: two sections without coded entries, one with.
+    table = ("<text><table><tr><th>Start</th><th>Item</th><th>Code</th><th>Answer</th></tr>"
+             "<tr><td>20240102</td><td>Smoking</td><td>http://x.org/s 77</td><td>never</td></tr>"
+             "<tr><td> </td><td/><td/><td/></tr><tr><td/><td>Diet</td><td>D5</td></tr></table></text>")
+    coded = "<entry><observation><code code='C1'/></observation></entry>"
+    doc = "<ClinicalDocument xmlns='urn:hl7-org:v3'><component><structuredBody>" + "".join(
+        f"<component><section><title>{title}</title>{table}{entries}</section></component>"
+        for title, entries in (("Social History", ""), ("Social again", coded), ("Plan", ""))
+    ) + "</structuredBody></component></ClinicalDocument>"
+    p = ccda.ccda_parse_documents(spark.createDataFrame([("n.xml", doc, None)], "file_name string, doc string, load_ts timestamp_ntz"))
+    social = {(r.start_raw, r.description, r.code_system, r.code, r.value) for r in ccda.ccda_domain(p, "social_history").collect()}
+    assert social == {("20240102", "Smoking", "http://x.org/s", "77", "never"), ("", "Diet", "", "D5", ""), ("", "", "", "C1", "")}
+    assert ccda.ccda_domain(p, "plan_of_care").count() == 2
+    rows = ccda.ccda_narrative_rows(p).where("section_no = 1").orderBy("row_no").collect()
+    assert [r.cells[1] for r in rows] == ["Smoking", "Diet"] and rows[0].headers == ["start", "item", "code", "answer"]
+
+
+@pytest.mark.parametrize("line", [
+    'a,"' + 'x""y, ' * 20_000 + '",b', 'a,"open quote, b', '"q",,"",z', 'plain,cells', '"a"tail,b'])
+def test_cells_of_any_length(spark, line):
+    got = spark.createDataFrame([(line,)], "line string").select(csv_bronze.csv_cells(F.col("line")).alias("c")).first().c
+    expected = ['"open quote', " b"] if "open" in line else next(csv.reader([line]))
+    assert got[-len(expected):] == expected

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinarc.operators import allergy, followup, immunization, readmission
 from clinarc.operators import medication_errors as me
-from clinarc.operators.temporal import next_event
+from clinarc.operators.temporal import blocks_of_day, day_blocks, next_event
 from clinarc.sources.sinks import replace_by_file, upsert
 
 D = dt.datetime
@@ -188,3 +188,19 @@ def test_upsert_and_replace(spark):
     twice = replace_by_file(once, batch, batch)
     assert sorted(map(tuple, once.collect())) == [("f1", 9), ("f2", 3)]
     assert sorted(map(tuple, twice.collect())) == [("f1", 9), ("f2", 3)]
+
+
+def test_day_blocks_cover_each_day_once(spark):
+    spans = spark.createDataFrame([(0, 0), (-3, 9), (5, 300), (17_000, 2_932_896)], "a int, b int")
+    for row in spans.select("a", "b", day_blocks(F.col("a"), F.col("b")).alias("blocks")).collect():
+        assert len(row.blocks) < 50
+        days = {row.a - 1, row.a, (row.a + row.b) // 2, row.b, row.b + 1}
+        found = spark.createDataFrame([(d,) for d in days], "d int").select("d", blocks_of_day(F.col("d")).alias("own")).collect()
+        assert all(len(set(f.own) & set(row.blocks)) == (row.a <= f.d <= row.b) for f in found)
+
+
+def test_next_event_of_one_busy_patient_is_linear(spark):
+    times = spark.range(200_000).selectExpr("'p' as k", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id / 4) as t")
+    found = next_event(times, times, "k", "t", "t", {"next": F.col("t")}, strict=True)
+    assert found.where("next is null").count() == 1
+    assert found.where("next <= t").count() == 0
