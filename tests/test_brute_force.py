@@ -262,8 +262,8 @@ def test_followup_monthly_matches_brute_force(spark, data_root):
     enc = {}
     for r in f.encounter_union.where("encounter_id is not null").collect():
         ids = (r.provider_id, r.facility_id, r.payer_id)
-        # First by source priority, then the smallest IDs with NULL first, as a struct minimum orders them.
-        key = (rank.get(r.source_system, 3), tuple((v is not None, v or "") for v in ids))
+        # First by source priority, then the row with most IDs known, then the smallest IDs with NULL first.
+        key = (rank.get(r.source_system, 3), sum(v is None for v in ids), tuple((v is not None, v or "") for v in ids))
         if r.encounter_id not in enc or key < enc[r.encounter_id][0]:
             enc[r.encounter_id] = (key, ids)
     expected = {}
