@@ -6,7 +6,8 @@ path; it branches on a few chosen token positions.  Two sets of similarity s
 share a chosen token with probability s, so with two branches a node, pairs at
 0.8 or more survive to the leaves of one tree with a chance above 0.93 however
 deep it is, and independent trees make up the rest.  Small nodes are compared
-exhaustively on the full sets.
+exhaustively: first all pairs on their minwise tokens and set sizes, then the
+members that can have a partner on their full sets.
 
 A node whose members stay together when it branches is a large group of near
 copies.  It is dealt into blocks that share a few pivots; what the blocks leave
@@ -17,6 +18,7 @@ link is lost and no task holds the whole group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -68,15 +70,15 @@ def near_duplicates(
     )
     # Equal sets are one node of the search, however many copies there are.
     classes = stored(
-        sets.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min_by(F.struct("id", "tokens"), "id").alias("x")).select("digest", "x.*"),
+        sets.where("id is not null and n_shingles > 0").groupBy("digest").agg(F.min_by(F.struct("id", "n_shingles", "tokens"), "id").alias("x")).select("digest", "x.*"),
         "set-classes",
     )
     small, dense = _search_nodes(classes, node_size)
     members = texts.where("id is not null")
-    links = stored(_compare(small.unionByName(_blocks(dense, node_size)), members, width, percent), "near-links")
+    links = stored(_compare(small.unionByName(_blocks(dense, node_size)), classes, members, width, percent), "near-links")
     components = stored(connected_components(links), "components")
     if not dense.isEmpty():
-        rest = _compare(_left_over(dense, components, node_size), members, width, percent)
+        rest = _compare(_left_over(dense, components, node_size), classes, members, width, percent)
         rest = stored(rest, "near-links")
         if not rest.isEmpty():
             components = connected_components(rest.unionByName(components.toDF("a", "b")))
@@ -182,13 +184,53 @@ def _left_over(dense: DataFrame, components: DataFrame, node_size: int) -> DataF
     return rows.select(F.struct("node", "block", "other").alias("cell"), "id", "fresh")
 
 
-def _compare(cells: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) that span each cell's groups."""
+def _compare(cells: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that span each cell's groups.
+
+    Only the texts of members with a likely partner in their cell are shuffled.
+    """
     keyed = cells.select(F.xxhash64("cell.node", "cell.block", "cell.other").alias("cell"), "id", "fresh")
-    rows = keyed.join(texts, "id").repartition("cell").sortWithinPartitions("cell", "id")
+    sketches = keyed.join(classes.select("id", "n_shingles", "tokens"), "id").repartition("cell").sortWithinPartitions("cell")
+    likely = sketches.mapInArrow(lambda batches: _likely_members(batches, percent), "cell long, id long, fresh boolean")
+    rows = stored(likely, "likely-members").join(texts, "id").repartition("cell").sortWithinPartitions("cell", "id")
     return rows.mapInArrow(lambda batches: _link_cells(batches, width, percent), "a long, b long")
 
 
+def fewest_equal_tokens(percent: int, risk: float = 1e-6) -> int:
+    """Minwise tokens that two sets of similarity ``percent`` / 100 have in common, but for a chance of ``risk``."""
+    same, below = percent / 100, 0.0
+    for n in range(POSITIONS):
+        below += comb(POSITIONS, n) * same**n * (1 - same) ** (POSITIONS - n)
+        if below > risk:
+            return n
+    return POSITIONS
+
+
+def _likely_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    fewest = fewest_equal_tokens(percent)
+    for rows in groups(batches, "cell"):
+        found = likely_partners(
+            np.array([r["tokens"] for r in rows]), np.array([r["n_shingles"] for r in rows]), np.array([r["fresh"] for r in rows]), fewest, percent
+        )
+        if found.any():
+            members = {(r["cell"], r["id"], r["fresh"]) for r, near in zip(rows, found, strict=True) if near}
+            cell, ids, fresh = zip(*members, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(ids, pa.int64()), pa.array(fresh)], ["cell", "id", "fresh"])
+
+
+def likely_partners(tokens: np.ndarray, sizes: np.ndarray, fresh: np.ndarray, fewest: int, percent: int) -> np.ndarray:
+    """Which sets have another one of alike size with ``fewest`` equal minwise tokens or more."""
+    found = np.zeros(len(sizes), bool)
+    for at in range(0, len(sizes), 64):
+        part = slice(at, at + 64)
+        near = (tokens[part, None] == tokens).sum(axis=2) >= fewest
+        near &= 100 * np.minimum(sizes[part, None], sizes) >= percent * np.maximum(sizes[part, None], sizes)
+        near &= fresh[part, None] | fresh
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        found[part] = near.any(axis=1)
+    return found
+
+
 def _link_cells(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for rows in groups(batches, "cell"):
         links = link_sets([r["id"] for r in rows], [shingle_hashes(r["text"], width) for r in rows], [r["fresh"] for r in rows], percent)
