@@ -621,7 +621,7 @@ def hl7_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     out = _run_dir(spark, "hl7_stream_ingest")
     ingest.hl7_stream_ingest(spark, root, out, f"{out}/_checkpoint", glob="hl7_lines.parquet").awaitTermination()
-    return ingest.read_table(spark, f"{out}/message_index")
+    return ingest.read_table(spark, out, "message_index")
 
 
 def ccda_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -631,7 +631,7 @@ def ccda_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = _run_dir(spark, "ccda_stream_ingest")
     ingest.ccda_stream_ingest(spark, root, out, f"{out}/_checkpoint",
                              glob="ccda_documents.parquet").awaitTermination()
-    return ingest.read_table(spark, f"{out}/manifest")
+    return ingest.read_table(spark, out, "manifest")
 
 
 def silver_followup_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -644,7 +644,9 @@ def silver_followup_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the Gold marts as HL7 lines arrive; returns the refresh log."""
+    """Refresh the Gold marts as rows of any feed arrive; returns the log of builds."""
     from clinarc.streaming import refresh
 
-    return refresh.gold_refresh_stream(spark, root, (root, "hl7_lines.parquet"), _run_dir(spark, "gold_refresh_stream"))
+    names = ("hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines")
+    return refresh.gold_refresh_stream(spark, root, {n: (root, f"{n}.parquet") for n in names},
+                                       _run_dir(spark, "gold_refresh_stream"))

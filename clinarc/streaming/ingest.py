@@ -1,17 +1,11 @@
-"""Incremental landing of HL7 lines and C-CDA documents.
-
-Each micro-batch is first appended to a Bronze table partitioned by
-``(bucket, batch_id)``, where ``bucket`` is a hash of the file name; a replayed
-batch overwrites its own partitions, so replays never duplicate rows.
-
-A file's derived rows depend only on that file's lines (messages never cross
-files; a document is one file), so each batch recomputes only the files it
-touched, from all their Bronze rows, and merges the result into the derived
-tables: the touched buckets' stored rows minus the touched files, plus the new
-rows, are staged and then written back with dynamic partition overwrite.  A
-message whose lines arrive in different batches is rebuilt whole; compute per
-batch grows with what arrived, and rewriting with the size of the touched
-buckets.
+"""Incremental landing of HL7 lines and C-CDA documents into tables that only grow.
+
+A file's derived rows depend on that file alone, so each micro-batch recomputes
+the files it touched, from all their landed rows, and writes the result below its
+own ``batch_id``; the list of those files comes last.  A file's current rows are
+those of the latest batch that lists it.  So a reload replaces everything the file
+produced before, also where it now produces nothing; a batch that fails half-way
+stays invisible, and its replay overwrites nothing but its own folders.
 """
 
 from __future__ import annotations
@@ -25,100 +19,66 @@ from clinarc.sources.landing import CCDA_DOCUMENTS_SCHEMA, HL7_LINES_SCHEMA
 DEFAULT_BUCKETS = 64
 
 
-def file_bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+class _Batch:
+    """The tables of one micro-batch below ``out``; ``key`` names the column of the source file."""
 
+    def __init__(self, rows: DataFrame, batch_id: int, out: str, key: str, buckets: int):
+        self._spark, self._out, self._id = rows.sparkSession, out, int(batch_id)
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        landed = rows.withColumns({"bucket": bucket, "batch_id": F.lit(self._id)})
+        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(f"{out}/bronze"))
+        self._files = rows.select(F.col(key).alias("source_file")).distinct()
+        # At most ``buckets`` small numbers; they prune the scan of what landed before.
+        touched = [r[0] for r in landed.select("bucket").distinct().collect()]
+        self.empty = not touched
+        if touched:
+            self.rows = (self._spark.read.parquet(f"{out}/bronze").where(F.col("bucket").isin(touched))
+                         .join(self._files, F.col(key) == F.col("source_file"), "left_semi").select(rows.columns))
 
-def _touched(batch: DataFrame) -> list[int]:
-    """Bucket numbers present in a micro-batch (at most ``buckets`` small ints)."""
-    return sorted(r[0] for r in batch.select("bucket").distinct().collect())
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self._out}/{name}/batch_id={self._id}"
+        df.write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
 
+    def publish(self) -> None:
+        """Make this batch's rows the current ones of its files."""
+        self.write(self._files, "_files")
 
-def _land(batch: DataFrame, batch_id: int, bronze: str) -> None:
-    (batch.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch_id").parquet(bronze))
 
-
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def _merge_files(spark: SparkSession, new_rows: DataFrame, files: DataFrame, key: str, path: str,
-                 touched: list[int], stage: str) -> None:
-    """Replace the rows of ``files`` (by ``key``) in the bucketed table at
-    ``path`` with ``new_rows``.  The merged buckets are staged first because a
-    path cannot be overwritten while it is being read; the staging folder is
-    this call's own and is removed afterwards."""
-    schema = new_rows.schema
-    merged = new_rows
-    if _exists(spark, path):
-        old = (spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(touched))
-               .join(files, key, "left_anti"))
-        merged = old.unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(stage)
-    _replace_buckets(spark.read.schema(schema).parquet(stage), path)
-    fs, p = _fs_path(spark, stage)
-    fs.delete(p, True)
-
-
-def _source(spark: SparkSession, schema, source: str, glob: str, max_files_per_trigger: int | None):
+def _start(spark: SparkSession, schema, source: str, glob: str, max_files: int | None, process, checkpoint: str,
+           available_now: bool):
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    w = reader.parquet(source).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def hl7_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str = "*.parquet",
                       buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Land newly arrived HL7 lines (Parquet files of ``hl7_lines`` rows in the
-    folder ``source`` whose names match ``glob``) and keep the message index and
-    the eleven segment tables current.
+    folder ``source`` whose names match ``glob``) and keep the message index, the
+    eleven segment tables and the quarantine current; read them with
+    :func:`read_table`.
 
     Returns the started streaming query; with ``available_now`` it stops by
     itself once every file present at start has been processed."""
-    bronze = f"{out}/bronze_lines"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("bucket", file_bucket("filename", buckets))
-        touched = _touched(b)
-        if not touched:
+    def process(rows: DataFrame, batch_id: int) -> None:
+        batch = _Batch(rows, batch_id, out, "filename", buckets)
+        if batch.empty:
             return
-        _land(b, batch_id, bronze)
-        files = b.select("filename").distinct()
-        lines = (spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
-                 .join(files, "filename", "left_semi").drop("batch_id", "bucket"))
-        stage = f"{out}/_staging/batch={int(batch_id)}"
-
-        def merge(df: DataFrame, name: str) -> None:
-            _merge_files(spark, df.withColumn("bucket", file_bucket("filename", buckets)), files, "filename",
-                         f"{out}/{name}", touched, f"{stage}/{name}")
-
-        merge(hl7.hl7_message_lines(lines), "message_lines")
-        msg = (spark.read.parquet(f"{out}/message_lines").where(F.col("bucket").isin(touched))
-               .join(files, "filename", "left_semi").drop("bucket"))
-        pats = hl7.hl7_message_patients(msg)
-        for seg in hl7.SEGMENT_TYPES:
-            merge(hl7.hl7_segments(msg, seg, pats), f"segments/{seg.lower()}")
-        merge(hl7.hl7_orphan_lines(msg), "quarantine")
-        merge(hl7.hl7_message_index(msg), "message_index")
-
-    stream = _source(spark, HL7_LINES_SCHEMA, source, glob, max_files_per_trigger)
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+        lines = batch.write(hl7.hl7_message_lines(batch.rows), "message_lines")
+        patients = hl7.hl7_message_patients(lines)
+        for segment in hl7.SEGMENT_TYPES:
+            batch.write(hl7.hl7_segments(lines, segment, patients), f"segments/{segment.lower()}")
+        batch.write(hl7.hl7_orphan_lines(lines), "quarantine")
+        batch.write(hl7.hl7_message_index(lines), "message_index")
+        batch.publish()
+
+    return _start(spark, HL7_LINES_SCHEMA, source, glob, max_files_per_trigger, process, checkpoint, available_now)
 
 
 def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str = "*.parquet",
@@ -127,38 +87,25 @@ def ccda_stream_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
     """Process newly appended C-CDA documents: a file seen again with a later load
     replaces everything it produced before, in all eleven domains, and its
     manifest row is written after the domain rows."""
-    bronze = f"{out}/bronze_documents"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("bucket", file_bucket("file_name", buckets))
-        touched = _touched(b)
-        if not touched:
+    def process(rows: DataFrame, batch_id: int) -> None:
+        batch = _Batch(rows, batch_id, out, "file_name", buckets)
+        if batch.empty:
             return
-        _land(b, batch_id, bronze)
-        files = b.select("file_name").distinct()
-        docs = (spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
-                .join(files, "file_name", "left_semi").drop("batch_id", "bucket"))
-        stage = f"{out}/_staging/batch={int(batch_id)}"
-
-        def merge(df: DataFrame, name: str) -> None:
-            _merge_files(spark, df.withColumn("bucket", file_bucket("file_name", buckets)), files, "file_name",
-                         f"{out}/{name}", touched, f"{stage}/{name}")
-
-        merge(ccda.ccda_parse_documents(docs), "_parsed")
-        parsed = (spark.read.parquet(f"{out}/_parsed").where(F.col("bucket").isin(touched))
-                  .join(files, "file_name", "left_semi").drop("bucket"))
-        # Domain rows first, the manifest last: a manifest row means its file's
-        # domain rows are in place.
-        for d in ccda.DOMAINS:
-            merge(ccda.ccda_domain(parsed, d, lineage=True), f"domains/{d}")
-        merge(ccda.ccda_manifest(parsed), "manifest")
-
-    stream = _source(spark, CCDA_DOCUMENTS_SCHEMA, source, glob, max_files_per_trigger)
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by the streaming jobs, without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+        parsed = batch.write(ccda.ccda_parse_documents(batch.rows), "_parsed")
+        for domain in ccda.DOMAINS:
+            batch.write(ccda.ccda_domain(parsed, domain, lineage=True), f"domains/{domain}")
+        batch.write(ccda.ccda_manifest(parsed), "manifest")
+        batch.publish()
+
+    return _start(spark, CCDA_DOCUMENTS_SCHEMA, source, glob, max_files_per_trigger, process, checkpoint,
+                  available_now)
+
+
+def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The current rows of table ``name`` that a streaming ingest keeps below ``out``."""
+    rows = spark.read.parquet(f"{out}/{name}")
+    current = spark.read.parquet(f"{out}/_files").groupBy("source_file").agg(F.max("batch_id").alias("_current"))
+    key = "filename" if "filename" in rows.columns else "file_name"
+    latest = (rows[key] == current["source_file"]) & (rows["batch_id"] == current["_current"])
+    return rows.join(current, latest, "left_semi").drop("batch_id")

@@ -1,12 +1,14 @@
 """Streams equal batch after several micro-batches and a restart on one checkpoint."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, hl7
-from clinarc.streaming import ingest
+from clinarc.sources.landing import CCDA_DOCUMENTS_SCHEMA, CSV_LINES_SCHEMA, HL7_LINES_SCHEMA
+from clinarc.streaming import ingest, refresh
 
 
 def _land_in_parts(df, order_col, folder, parts):
@@ -38,11 +40,11 @@ def test_hl7_stream_equals_batch(spark, data_root, scratch):
                 os.link(os.path.join(src, f), os.path.join(landing, f"p{i}-{f}"))
         ingest.hl7_stream_ingest(spark, landing, out, ck, buckets=8).awaitTermination()
     ml = hl7.hl7_message_lines(raw)
-    _same(ingest.read_table(spark, f"{out}/message_index"), hl7.hl7_message_index(ml))
-    _same(ingest.read_table(spark, f"{out}/segments/pid"), hl7.hl7_segments(ml, "PID"))
+    _same(ingest.read_table(spark, out, "message_index"), hl7.hl7_message_index(ml))
+    _same(ingest.read_table(spark, out, "segments/pid"), hl7.hl7_segments(ml, "PID"))
     # A replay with nothing new leaves the tables unchanged.
     ingest.hl7_stream_ingest(spark, landing, out, ck, buckets=8).awaitTermination()
-    _same(ingest.read_table(spark, f"{out}/message_index"), hl7.hl7_message_index(ml))
+    _same(ingest.read_table(spark, out, "message_index"), hl7.hl7_message_index(ml))
 
 
 def test_ccda_stream_equals_batch(spark, data_root, scratch):
@@ -59,14 +61,13 @@ def test_ccda_stream_equals_batch(spark, data_root, scratch):
                 os.link(os.path.join(src, f), os.path.join(landing, f"p{i}-{f}"))
         ingest.ccda_stream_ingest(spark, landing, out, ck, buckets=8).awaitTermination()
     parsed = ccda.ccda_parse_documents(raw)
-    _same(ingest.read_table(spark, f"{out}/manifest"), ccda.ccda_manifest(parsed))
-    _same(ingest.read_table(spark, f"{out}/domains/encounters").drop("patient_ids_all", "source_system", "record_type"),
+    _same(ingest.read_table(spark, out, "manifest"), ccda.ccda_manifest(parsed))
+    _same(ingest.read_table(spark, out, "domains/encounters").drop("patient_ids_all", "source_system", "record_type"),
           ccda.ccda_domain(parsed, "encounters"))
 
 
 def test_silver_followup_stream_equals_batch(spark, data_root, scratch):
     from clinarc.plans.feeds import Feeds
-    from clinarc.streaming import refresh
 
     root = f"{data_root}/sf0.001"
     sources = {}
@@ -84,3 +85,58 @@ def test_silver_followup_stream_equals_batch(spark, data_root, scratch):
     _same(got, Feeds(spark, root).discharge_notifications)
     again = refresh.silver_followup_stream(spark, sources, root, out)
     _same(again, Feeds(spark, root).discharge_notifications)
+
+
+def _arrive(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+DAY = dt.datetime(2024, 1, 1)
+
+
+def test_late_header_empties_the_quarantine(spark, scratch):
+    """Made-up lines: the header of a message arrives after its patient line."""
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    _arrive(spark, [("a.hl7", 2, "PID|1||77^^^X^MR||DOE^ANN", DAY)], HL7_LINES_SCHEMA, landing)
+    ingest.hl7_stream_ingest(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    assert ingest.read_table(spark, out, "quarantine").count() == 1
+    header = "MSH|^~\\&|APP|FAC|||20240101||ADT^A01|M1|P|2.3"
+    _arrive(spark, [("a.hl7", 1, header, DAY + dt.timedelta(days=1))], HL7_LINES_SCHEMA, landing)
+    ingest.hl7_stream_ingest(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    assert ingest.read_table(spark, out, "quarantine").count() == 0
+    assert [r["segment_count"] for r in ingest.read_table(spark, out, "message_index").collect()] == [2]
+
+
+def test_reload_that_empties_a_domain(spark, data_root, scratch):
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    raw = spark.read.parquet(f"{data_root}/sf0.001/ccda_documents.parquet")
+    name = ccda.ccda_domain(ccda.ccda_parse_documents(raw), "encounters", lineage=True).first()["file_name"]
+    first = raw.where(F.col("file_name") == name).orderBy(F.desc("load_ts")).first()
+    _arrive(spark, [tuple(first)], CCDA_DOCUMENTS_SCHEMA, landing)
+    ingest.ccda_stream_ingest(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    assert ingest.read_table(spark, out, "domains/encounters").count() > 0
+    _arrive(spark, [(name, "", first["load_ts"] + dt.timedelta(days=1))], CCDA_DOCUMENTS_SCHEMA, landing)
+    ingest.ccda_stream_ingest(spark, landing, out, f"{scratch}/ck").awaitTermination()
+    assert ingest.read_table(spark, out, "domains/encounters").count() == 0
+
+
+def test_gold_marts_follow_their_own_feeds(spark, scratch):
+    built = []
+    marts = {
+        "shots": (lambda *_: built.append("shots"), dt.timedelta(minutes=10), ("csv_lines",)),
+        "visits": (lambda *_: built.append("visits"), dt.timedelta(minutes=10), ("hl7_lines",)),
+    }
+    sources = {n: (f"{scratch}/{n}", "*.parquet") for n in ("csv_lines", "hl7_lines")}
+    _arrive(spark, [("a.csv", 1, "x")], CSV_LINES_SCHEMA, sources["csv_lines"][0])
+    _arrive(spark, [("a.hl7", 1, "MSH", DAY)], HL7_LINES_SCHEMA, sources["hl7_lines"][0])
+
+    def run(minute):
+        built.clear()
+        refresh.gold_refresh_stream(spark, scratch, sources, f"{scratch}/out", marts, DAY + dt.timedelta(minutes=minute))
+        return list(built)
+
+    assert run(0) == ["shots", "visits"]
+    _arrive(spark, [("b.csv", 1, "x")], CSV_LINES_SCHEMA, sources["csv_lines"][0])
+    assert run(1) == []
+    assert run(12) == ["shots"]  # nothing new arrived; the held-back lines are due
+    assert run(30) == []
