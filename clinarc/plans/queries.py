@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.operators import allergy, ccda, csv_bronze, followup, hl7, immunization, quality, readmission, silver
+from clinarc.operators import allergy, ccda, claims, csv_bronze, followup, hl7, immunization, quality, readmission, silver
 from clinarc.operators import medication_errors as me
 from clinarc.plans.feeds import Feeds
 
@@ -539,6 +539,12 @@ def dq_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 # spark.checkpoint.dir and return the job's headline table read back.
 
 
+def claim_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim balanced against its transactions, with those that lack a counterpart."""
+    f = Feeds(spark, root)
+    return claims.claim_ledger(f.bronze("claims"), f.bronze("claims_transactions"))
+
+
 def _run_dir(spark: SparkSession, name: str) -> str:
     from clinarc.session import scratch_path
 
