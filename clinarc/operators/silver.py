@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.functions.columns import blank_to_null, csv_ts, date_iso10, md5_hex, unknown_if_blank
+from clinarc.functions.columns import blank_to_null, csv_ts, date_iso10, unknown_if_blank
 
 FEEDS = ("CSV", "HL7", "CCDA")
 
@@ -293,13 +293,18 @@ _TEXT_PATIENT_COLUMNS = (
 )
 
 
+def _source_row(file_col: str, row_col: str) -> Column:
+    return F.concat_ws(":", F.col(file_col), F.lpad(F.col(row_col).cast("string"), 19, "0"))
+
+
 def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFrame, now: Column) -> DataFrame:
     """Patients of the three feeds in one 31-column shape.
 
     Blank text becomes ``'Unknown'``; numbers are parsed at their declared scale
     with safe casts (bad values NULL); a coverage given as a fraction (at most 1)
     is kept, a larger one is read as a percentage and divided by 100.
-    ``record_source_id`` is a stable hash of the source row's lineage."""
+    ``record_source_id`` names the source file and row; later rows of a file, and
+    files with later names, sort higher."""
     cov = F.col("healthcare_coverage").try_cast("decimal(18,4)")
     csv = csv_patients.select(
         F.col("id").alias("patient_id"), F.col("first").alias("first_name"), F.col("last").alias("last_name"),
@@ -313,7 +318,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         F.when(cov > 1, (cov / 100).cast("decimal(18,4)")).otherwise(cov).alias("healthcare_coverage"),
         F.col("income").try_cast("decimal(18,2)").alias("income"),
         F.lit("CSV").alias("source_system"),
-        md5_hex(F.col("src_filename"), F.col("src_row_number").cast("string"), sep=":").alias("record_source_id"),
+        _source_row("src_filename", "src_row_number").alias("record_source_id"),
     )
     hl7 = pid.where(F.col("patient_id").isNotNull()).select(
         "patient_id", "first_name", "last_name", F.col("middle_name").alias("middle"),
@@ -329,7 +334,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "income")],
         F.lit(None).cast("decimal(18,4)").alias("healthcare_coverage"),
         F.lit("HL7").alias("source_system"),
-        md5_hex(F.col("filename"), F.col("file_row_number").cast("string"), sep=":").alias("record_source_id"),
+        _source_row("filename", "file_row_number").alias("record_source_id"),
     )
     cda = ccda_people.select(
         "patient_id", F.col("given_name").alias("first_name"), F.col("family_name").alias("last_name"),
@@ -344,7 +349,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("healthcare_expenses", "income")],
         F.lit(None).cast("decimal(18,4)").alias("healthcare_coverage"),
         F.lit("CCDA").alias("source_system"),
-        md5_hex(F.col("doc_id")).alias("record_source_id"),
+        F.col("doc_id").alias("record_source_id"),
     )
     u = csv.unionByName(hl7).unionByName(cda)
     u = u.select(*[unknown_if_blank(F.col(c)).alias(c) if c in _TEXT_PATIENT_COLUMNS or c == "patient_id"
@@ -360,12 +365,13 @@ def merge_patients(target: DataFrame, incoming: DataFrame, now: Column) -> DataF
     """Upsert incoming Silver patients into the stored table, field by field.
 
     Incoming rows are first reduced to one per (source_system, patient_id): the
-    highest ``record_source_id``.  For a stored key, each field takes the incoming
+    highest ``record_source_id``, so the last row of the last file.  Rows without
+    a patient ID belong to nobody in particular and are left out.  For a stored key, each field takes the incoming
     value unless it is missing (NULL, blank or the ``'Unknown'`` sentinel), so a
     sentinel never overwrites a real value; ``created_at`` is kept and
     ``updated_at`` set to ``now``.  New keys are inserted; untouched keys stay."""
     keys = ["source_system", "patient_id"]
-    latest = incoming.groupBy(*keys).agg(
+    latest = incoming.where(~_missing(F.col("patient_id"))).groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in incoming.columns if c not in keys]), F.col("record_source_id")).alias("_r")
     ).select(*keys, "_r.*")
     t = target.alias("t")

@@ -92,3 +92,23 @@ def test_contacts_and_merge(spark):
     assert (merged["p"].city, merged["p"].state) == ("Springfield", "NY")
     assert (merged["p"].created_at, merged["p"].updated_at) == (t0, t1)
     assert merged["q"].created_at == t1
+
+
+def test_patient_merge_takes_the_last_row_and_no_blank_ids(spark):
+    from clinarc.operators.csv_bronze import csv_to_bronze
+
+    header = ",".join(["Id", "BIRTHDATE"])
+    lines = spark.createDataFrame(
+        [("csv/a/patients.csv", 1, header), ("csv/a/patients.csv", 9, "p,1990-01-01"),
+         ("csv/a/patients.csv", 10, "p,1991-01-01"), ("csv/a/patients.csv", 11, ",1992-01-01")],
+        "filename string, row_number long, line string")
+    pid = spark.createDataFrame([], "patient_id string, first_name string, last_name string, middle_name string, "
+                                "dob_date date, sex string, street_1 string, street_2 string, city string, "
+                                "state string, postal_code string, filename string, file_row_number long")
+    people = spark.createDataFrame([], "patient_id string, given_name string, family_name string, date_of_birth date, "
+                                   "gender_code string, ethnicity_code string, street_address_line string, "
+                                   "city string, state string, postal_code string, doc_id string")
+    now = F.lit("2024-01-01").cast("timestamp_ntz")
+    incoming = silver.silver_patients(csv_to_bronze(lines, "patients"), pid, people, now)
+    merged = silver.merge_patients(spark.createDataFrame([], incoming.schema), incoming, now).collect()
+    assert [(r.patient_id, str(r.birth_date)) for r in merged] == [("p", "1991-01-01")]
