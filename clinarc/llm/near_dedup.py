@@ -192,7 +192,10 @@ def _compare(cells: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     keyed = cells.select(F.xxhash64("cell.node", "cell.block", "cell.other").alias("cell"), "id", "fresh")
     sketches = keyed.join(classes.select("id", "n_shingles", "tokens"), "id").repartition("cell").sortWithinPartitions("cell")
     likely = sketches.mapInArrow(lambda batches: _likely_members(batches, percent), "cell long, id long, fresh boolean")
-    rows = stored(likely, "likely-members").join(texts, "id").repartition("cell").sortWithinPartitions("cell", "id")
+    likely = stored(likely, "likely-members")
+    # The bare ids are few bytes, so the texts left out are mostly dropped by a broadcast before any shuffle.
+    needed = texts.join(stored(likely.select("id").distinct(), "likely-ids"), "id", "left_semi")
+    rows = likely.join(needed, "id").repartition("cell").sortWithinPartitions("cell", "id")
     return rows.mapInArrow(lambda batches: _link_cells(batches, width, percent), "a long, b long")
 
 
