@@ -10,14 +10,16 @@ The return value is the job's headline table, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.operators import allergy, ccda, csv_bronze, followup, hl7, immunization, readmission, silver
+from clinarc.operators import allergy, ccda, csv_bronze, followup, hl7, immunization, readmission, scorecard, silver
 from clinarc.operators import medication_errors as me
 from clinarc.plans import queries as q
 from clinarc.plans.feeds import Feeds
+from clinarc.sources import formats
 from clinarc.sources.sinks import upsert, write_clustered, write_table
 
 
@@ -56,17 +58,40 @@ def ccda_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     return _save(spark, ccda.ccda_manifest(parsed), f"{out}/manifest")
 
 
+def _csv_cells(f: Feeds, out: str) -> DataFrame:
+    """Every line split once; the cells are stored partitioned by entity so each
+    entity's table reads only its own partition."""
+    return _save(f.spark, csv_bronze.csv_data_rows(f.csv_lines), f"{out}/_cells", partition_by=["entity"])
+
+
 def csv_batch_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """One all-string Bronze table per CSV entity, then a per-file delivery report."""
     f = Feeds(spark, root)
-    # Every line is split once; the cells are stored partitioned by entity so each
-    # Bronze table reads only its own partition.
-    cells = _save(spark, csv_bronze.csv_data_rows(f.csv_lines), f"{out}/_cells", partition_by=["entity"])
+    cells = _csv_cells(f, out)
     for entity in csv_bronze.ENTITY_COLUMNS:
         write_table(csv_bronze.bronze_from_cells(cells, entity), f"{out}/bronze/{entity}")
     return _save(spark, csv_bronze.csv_file_report(f.csv_lines), f"{out}/file_report")
 
 
+def csv_typed_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """One typed table per CSV entity, and a quarantine of the cells that don't fit
+    their column's type, which are NULL in the typed tables.  Returns the filled and
+    failed cells of every column."""
+    cells = _csv_cells(Feeds(spark, root), out)
+    readable, failed = [], []
+    for entity in csv_bronze.ENTITY_COLUMNS:
+        bronze = csv_bronze.bronze_from_cells(cells, entity)
+        typed = _save(spark, formats.apply_types(bronze, entity), f"{out}/typed/{entity}")
+        readable.append(formats.filled_cells(typed, entity))
+        failed.append(formats.unreadable_cells(bronze, entity))
+    quarantine = _save(spark, reduce(DataFrame.unionByName, failed), f"{out}/quarantine")
+    lost = quarantine.groupBy("entity", "column_name").agg(F.count("*").alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    report = reduce(DataFrame.unionByName, readable).join(lost, ["entity", "column_name"], "left").select(
+        "entity", "column_name", "data_type", (F.col("readable") + n).alias("filled"), n.alias("failed"))
+    return _save(spark, report, f"{out}/column_report")
+
+
 # ------------------------------------------------------------------ Silver
 
 
@@ -137,21 +162,23 @@ def patient_silver_merge(spark: SparkSession, root: str, out: str, now: dt.datet
 
 
 # ------------------------------------------------------------------ Gold
+# Jobs that run together can share their inputs by passing one ``feeds``.
 
 
-def readmission_batch(spark: SparkSession, root: str, out: str) -> DataFrame:
+def readmission_batch(spark: SparkSession, root: str, out: str, feeds: Feeds | None = None) -> DataFrame:
     """The 30-day readmission fact and its patient dimension.  Returns the fact."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     enc = _save(spark, f.silver_encounters, f"{out}/silver_encounters")
     fact = _save(spark, readmission.fact_readmission(enc), f"{out}/fact_readmission")
     write_table(readmission.dim_patient_readmission(f.bronze("patients"), fact), f"{out}/dim_patient_readmission")
     return fact
 
 
-def followup_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None) -> DataFrame:
+def followup_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None,
+                   feeds: Feeds | None = None) -> DataFrame:
     """Encounter-level and monthly follow-up marts plus the last-30-days view.
     Returns the monthly mart."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     enc = _save(spark, f.encounter_union, f"{out}/encounter_union")
     notif = _save(spark, f.discharge_notifications, f"{out}/discharge_notifications")
     contacts = _save(spark, f.post_discharge_contacts, f"{out}/post_discharge_contacts")
@@ -162,10 +189,11 @@ def followup_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime
     return _save(spark, followup.followup_kpi_monthly(kpi, enc), f"{out}/followup_kpi_monthly")
 
 
-def ade_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None) -> DataFrame:
+def ade_batch(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None,
+              feeds: Feeds | None = None) -> DataFrame:
     """Silver allergy (clustered by patient and time) and every ADE mart.
     Returns the monthly rate mart."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     write_clustered(q._silver_allergy(f), f"{out}/silver_allergy", ["mpi_id", "event_dt"])
     sa = spark.read.parquet(f"{out}/silver_allergy")
     ev = _save(spark, allergy.ade_events(sa), f"{out}/ade_events")
@@ -190,10 +218,10 @@ def allergy_clustered_write(spark: SparkSession, root: str, out: str) -> DataFra
     return spark.read.parquet(f"{out}/silver_allergy")
 
 
-def immunization_batch(spark: SparkSession, root: str, out: str) -> DataFrame:
+def immunization_batch(spark: SparkSession, root: str, out: str, feeds: Feeds | None = None) -> DataFrame:
     """Vaccine, date and location dimensions, enriched events and the coverage
     mart.  Returns the coverage mart."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     u = _save(spark, q._imm_union(f), f"{out}/immunization_union")
     vac = _save(spark, immunization.dim_vaccine(u), f"{out}/dim_vaccine")
     write_table(immunization.dim_date(u), f"{out}/dim_date")
@@ -202,10 +230,10 @@ def immunization_batch(spark: SparkSession, root: str, out: str) -> DataFrame:
     return _save(spark, immunization.immunization_coverage(enriched), f"{out}/immunization_coverage")
 
 
-def medication_error_batch(spark: SparkSession, root: str, out: str) -> DataFrame:
+def medication_error_batch(spark: SparkSession, root: str, out: str, feeds: Feeds | None = None) -> DataFrame:
     """Unified errors (one per error_id), encounter links, monthly counts and the
     per-1,000 rates.  Returns the per-1,000-members mart."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     enc = _save(spark, f.encounter_union, f"{out}/encounter_union")
     errors = _save(spark, q._errors(f), f"{out}/medication_errors")
     linked = _save(spark, me.errors_with_encounter(errors, enc), f"{out}/errors_with_encounter")
@@ -213,3 +241,17 @@ def medication_error_batch(spark: SparkSession, root: str, out: str) -> DataFram
     denom = _save(spark, me.monthly_denominators(enc), f"{out}/monthly_denominators")
     write_table(me.errors_per_1000_encounters(monthly, denom), f"{out}/errors_per_1000_encounters")
     return _save(spark, me.errors_per_1000_members(monthly, denom), f"{out}/errors_per_1000_members")
+
+
+def kpi_scorecard(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """All five KPI marts from shared inputs, then the scorecard over them (returned)."""
+    f = Feeds(spark, root)
+    immunization_batch(spark, root, f"{out}/immunization", feeds=f)
+    rows = scorecard.kpi_scorecard(
+        readmission_batch(spark, root, f"{out}/readmission", feeds=f),
+        followup_batch(spark, root, f"{out}/followup", feeds=f),
+        ade_batch(spark, root, f"{out}/ade", feeds=f),
+        medication_error_batch(spark, root, f"{out}/medication_error", feeds=f),
+        spark.read.parquet(f"{out}/immunization/immunization_enriched"),
+    )
+    return _save(spark, rows, f"{out}/kpi_scorecard")

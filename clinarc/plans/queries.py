@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.operators import allergy, ccda, claims, csv_bronze, followup, hl7, immunization, quality, readmission, silver
+from clinarc.operators import allergy, ccda, claims, csv_bronze, followup, hl7, immunization, observations, quality, readmission, silver
 from clinarc.operators import medication_errors as me
 from clinarc.plans.feeds import Feeds
 
@@ -167,6 +167,13 @@ def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
     return Feeds(spark, root).silver_encounters
 
 
+def silver_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Laboratory results and vital signs of the three feeds by master patient ID."""
+    f = Feeds(spark, root)
+    return observations.silver_observations(f.bronze("observations"), f.hl7_segment("OBX"), f.hl7_segment("OBR"),
+                                            f.ccda_domain("results"), f.ccda_domain("vitals"), f.patient_lookup)
+
+
 def encounter_classes(spark: SparkSession, root: str) -> DataFrame:
     """Silver encounters with normalized class and length of stay in days."""
     return readmission.encounter_classes(Feeds(spark, root).silver_encounters)
@@ -572,6 +579,20 @@ def csv_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.csv_batch_ingest(spark, root, _run_dir(spark, "csv_batch_ingest"))
 
 
+def csv_typed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Typed tables of all CSV entities; returns filled and failed cells per column."""
+    from clinarc.plans import jobs
+
+    return jobs.csv_typed_tables(spark, root, _run_dir(spark, "csv_typed_tables"))
+
+
+def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The five KPI families by month in one table."""
+    from clinarc.plans import jobs
+
+    return jobs.kpi_scorecard(spark, root, _run_dir(spark, "kpi_scorecard"))
+
+
 def readmission_batch(spark: SparkSession, root: str) -> DataFrame:
     """Readmission fact (returned) and patient dimension."""
     from clinarc.plans import jobs

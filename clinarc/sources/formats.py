@@ -8,22 +8,20 @@ rules with ``from_csv`` and then the entity's typed schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinarc.functions.columns import csv_ts
 from clinarc.operators.csv_bronze import ENTITY_COLUMNS, entity_of
+from clinarc.operators.observations import PLAIN_NUMBER
 
-# Typed columns per entity; every other column stays a string.
-TYPED_COLUMNS: dict[str, dict[str, str]] = {
-    "careplans": {"start": "timestamp", "stop": "timestamp"},
-    "encounters": {"start": "timestamp", "stop": "timestamp", "base_encounter_cost": "decimal(18,2)",
-                   "total_claim_cost": "decimal(18,2)", "payer_coverage": "decimal(18,2)"},
-    "immunizations": {"date": "timestamp", "base_cost": "decimal(18,2)"},
-    "medications": {"start": "timestamp", "stop": "timestamp", "base_cost": "decimal(18,2)",
-                    "payer_coverage": "decimal(18,2)", "dispenses": "bigint", "totalcost": "decimal(18,2)"},
-}
+# Columns holding numbers: these names, and all names with one of the parts below.
+NUMBER_NAMES = ("lat", "lon", "quantity", "dispenses", "utilization", "encounters", "procedures", "qols_avg",
+                "member_months", "unique_customers", "income", "revenue", "payments", "adjustments", "transfers")
+NUMBER_PARTS = ("cost", "amount", "coverage", "covered", "expenses", "outstanding")
+# Wide enough for money and for coordinates with all their decimals.
+NUMBER_TYPE = "decimal(38,18)"
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
                "nullValue": "NULL", "mode": "PERMISSIVE"}
@@ -34,20 +32,47 @@ def entity_schema(entity: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in ENTITY_COLUMNS[entity]])
 
 
+def column_type(name: str) -> str:
+    """What a column of an extract holds by its name: ``timestamp``, ``decimal`` or ``string``.
+
+    Codes and ZIPs are strings, so they keep leading zeros."""
+    low = name.lower()
+    if low in ("start", "stop") or "date" in low:
+        return "timestamp"
+    return "decimal" if low in NUMBER_NAMES or any(part in low for part in NUMBER_PARTS) else "string"
+
+
+def typed_cell(name: str) -> Column:
+    """A text column read as the type its name calls for; NULL where it can't be."""
+    kind, cell = column_type(name), F.col(name)
+    if kind == "timestamp":
+        return csv_ts(cell)
+    return F.when(cell.rlike(PLAIN_NUMBER), cell.try_cast(NUMBER_TYPE)) if kind == "decimal" else cell
+
+
 def apply_types(df: DataFrame, entity: str) -> DataFrame:
-    """Cast an entity's declared columns: times with the extract time rules,
-    numbers with safe casts (bad values become NULL)."""
-    typed = TYPED_COLUMNS.get(entity, {})
-    cols = []
-    for c in df.columns:
-        t = typed.get(c)
-        if t == "timestamp":
-            cols.append(csv_ts(F.col(c)).alias(c))
-        elif t:
-            cols.append(F.col(c).try_cast(t).alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+    """Read an entity's columns as their types; other columns stay as they are."""
+    return df.select(*[typed_cell(c).alias(c) if c in ENTITY_COLUMNS[entity] else F.col(c) for c in df.columns])
+
+
+def unreadable_cells(bronze: DataFrame, entity: str) -> DataFrame:
+    """Filled cells that don't fit their column's type: file, row number, entity, column and text."""
+    failed = [F.when(F.col(c).isNotNull() & typed_cell(c).isNull(),
+                     F.struct(F.lit(c.upper()).alias("column_name"), F.col(c).alias("text")))
+              for c in ENTITY_COLUMNS[entity] if column_type(c) != "string"]
+    if not failed:
+        failed = [F.lit(None).cast("struct<column_name:string,text:string>")]
+    return bronze.select("src_filename", "src_row_number", F.lit(entity).alias("entity"),
+                         F.inline(F.array_compact(F.array(*failed))))
+
+
+def filled_cells(typed: DataFrame, entity: str) -> DataFrame:
+    """Cells with a value per column of a typed table."""
+    names = ENTITY_COLUMNS[entity]
+    counts = typed.agg(*[F.count(c).alias(c) for c in names])
+    return counts.select(F.lit(entity).alias("entity"), F.inline(F.array(*[
+        F.struct(F.lit(c.upper()).alias("column_name"), F.lit(column_type(c)).alias("data_type"), F.col(c).alias("readable"))
+        for c in names])))
 
 
 def read_lines_as_format(lines: DataFrame, entity: str) -> DataFrame:
