@@ -1,8 +1,10 @@
-"""Quality rules judged by host.
+"""Quality rules judged by document and by host.
 
-Rules measure every document; a host that fails them as a habit loses all its
-documents.  Failure rates of small hosts say little, so they are shrunk towards
-the rates of all hosts by a beta prior fitted to the data.
+Rules measure every document, and one that breaks a rule falls.  Its host decides
+borderline cases: the more of its documents break a rule, the less the others may
+come near the limit, and a host that fails as a habit loses all its documents.
+Failure rates of small hosts say little, so they are shrunk towards the rates of
+all hosts by a beta prior fitted to the data.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from clinarc.llm.text import words
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+BORDER = 0.2
 
 
-def rules() -> dict[str, Column]:
-    """Rule names and when a document fails them, over the columns of :func:`measure`."""
+def rules(symbols_border: Column | float = 0.0, length_border: Column | float = 0.0) -> dict[str, Column]:
+    """Rule names and when a document fails them, over the columns of :func:`measure`.
+
+    The borders are shares by which the limits of symbols and word length are tighter.
+    """
     return {
         "short": F.col("n_words") < 50,
         "repetitive": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-        "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-        "word_length": (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 12 * F.col("n_words")),
+        "symbols": 10 * F.col("n_symbols") > F.col("n_words") * (1 - symbols_border),
+        "word_length": (F.col("word_chars") < 3 * F.col("n_words") * (1 + length_border))
+        | (F.col("word_chars") > 12 * F.col("n_words") * (1 - length_border)),
     }
 
 
@@ -106,16 +113,26 @@ def judge(docs: DataFrame, host_col: str = "source", max_rate: float = 0.5, id_c
 
     Returns ``id_col``, the measures, ``base_failed`` (short or repetitive),
     ``host_rejected`` (a rule's shrunken failure rate is above ``max_rate``) and
-    ``kept`` (neither).  Rows without a host are judged by their text alone.
+    ``kept`` (neither, and the document breaks no other rule).  The limits of
+    symbols and word length tighten with the host's shrunken rate of that rule, by
+    ``BORDER`` at ``max_rate``.  Rows without a host are judged by their text alone.
     """
     measured = stored(measure(docs.select(F.col(id_col), F.col(host_col).alias("_host"), "text"), [id_col, "_host"]), "text-measures")
     rates = host_rates(measured, "_host")
-    bad = rates.where(F.greatest(*(F.col(f"{name}_rate") for name in rules())) > max_rate).select(F.col("host").alias("_host"), F.lit(True).alias("host_rejected"))
-    checks = rules()
-    judged = measured.join(bad, "_host", "left").withColumns(
-        {"base_failed": checks["short"] | checks["repetitive"], "host_rejected": F.coalesce("host_rejected", F.lit(False))}
+    border = {name: F.least(F.col(f"{name}_rate") / max_rate, F.lit(1.0)) * BORDER for name in ("symbols", "word_length")}
+    hosts = rates.select(
+        F.col("host").alias("_host"), (F.greatest(*(F.col(f"{name}_rate") for name in rules())) > max_rate).alias("host_rejected"),
+        *(share.alias(f"_{name}") for name, share in border.items()),
+    )
+    checks = rules(*(F.coalesce(f"_{name}", F.lit(0.0)) for name in border))
+    judged = measured.join(hosts, "_host", "left").withColumns(
+        {
+            "base_failed": checks["short"] | checks["repetitive"], "host_rejected": F.coalesce("host_rejected", F.lit(False)),
+            "_failed": checks["symbols"] | checks["word_length"],
+        }
     )
-    return judged.select(id_col, *MEASURES, "base_failed", (~F.col("base_failed") & ~F.col("host_rejected")).alias("kept"), "host_rejected")
+    kept = ~F.col("base_failed") & ~F.col("_failed") & ~F.col("host_rejected")
+    return judged.select(id_col, *MEASURES, "base_failed", kept.alias("kept"), "host_rejected")
 
 
 def drop_rejected(docs: DataFrame, host_col: str = "source", max_rate: float = 0.5, id_col: str = "doc_id") -> DataFrame:

@@ -20,7 +20,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_good_hosts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those of hosts that break the rules by habit."""
+    """Drop documents that break a quality rule, and all those of hosts that do so by habit."""
     return host_rules.drop_rejected(docs)
 
 

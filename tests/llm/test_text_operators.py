@@ -86,6 +86,20 @@ def test_bad_host_takes_all_its_documents(spark):
     assert all(found[100 + i] for i in range(400)) and found[900]
 
 
+def test_documents_that_break_a_rule_fall_on_good_hosts(spark):
+    # Invented: ten hosts with 5 or 10 % of junk, a loud one with 40 %, and texts just below the limit of symbols.
+    good = " ".join(f"word{i}" for i in range(60))
+    symbols = " ".join(f"wo#rd{i}$" for i in range(60))
+    tiny = " ".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    near = " ".join(f"word{i}" + "#" * (i < 9) for i in range(95))
+    rows = [(100 * h + i, (symbols if h % 2 else tiny) if i < 2 + 2 * (h % 2) else good, f"host{h}") for h in range(10) for i in range(40)]
+    rows += [(2000 + i, symbols if i < 40 else good, "loud") for i in range(100)]
+    rows += [(3000, near, "host0"), (3001, near, "loud"), (3002, near, None), (3003, symbols, None)]
+    found = {r["doc_id"]: r for r in host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r["host_rejected"] for r in found.values())
+    assert {i for i, r in found.items() if not r["kept"]} == {i for i, text, _ in rows if text in (symbols, tiny)} | {3001}
+
+
 def test_token_ids_equal_the_tokenizer():
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
