@@ -59,6 +59,7 @@ def temperature(
 def mix(
     docs: DataFrame, tokens: Column | None = None, source_col: str = "source", min_entropy: float | None = None,
     max_repeats: float | None = None, budget: int | None = None, block_tokens: int = 1 << 20, seed: int = 0,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Draw documents so that sources reach their tempered weights within a token budget.
 
@@ -69,10 +70,12 @@ def mix(
     ``block_tokens``; every epoch goes through them in a new order and stops where
     the source's share of the budget ends, with the document that reaches it.  A
     null source is a source of its own.  A document without tokens counts one.
-    Repeated rows are drawn each for itself.
+    Repeated rows are drawn each for itself; ``row_col`` names a column that tells
+    them apart, to be returned as well.
     """
+    row = [] if row_col is None else [row_col]
     measure = word_count() if tokens is None else tokens
-    counted = docs.select("doc_id", F.col(source_col).alias("source"), F.greatest(measure, F.lit(1)).cast("long").alias("tokens"))
+    counted = docs.select("doc_id", F.col(source_col).alias("source"), F.greatest(measure, F.lit(1)).cast("long").alias("tokens"), *row)
     counted = stored(counted, "token-counts")
     sources = stored(counted.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source-tokens")
     power = temperature(sources, min_entropy, max_repeats, budget)
@@ -85,7 +88,7 @@ def mix(
         F.ceil(F.col("tokens") / block_tokens).alias("blocks"),
     )
     dealt = counted.join(wanted, F.col("source").eqNullSafe(F.col("s"))).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "blocks"))
-    dealt = dealt.select("doc_id", "source", "tokens", "block")
+    dealt = dealt.select("doc_id", "source", "tokens", "block", *row)
     blocks = dealt.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens"))
     epochs = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.greatest("wanted", F.lit(1)) - 1) / F.col("held"))))
     runs = blocks.join(wanted, F.col("source").eqNullSafe(F.col("s"))).select("source", "block", "block_tokens", "wanted", epochs.alias("epoch"))
@@ -95,13 +98,17 @@ def mix(
     drawn = dealt.join(runs, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     inside = Window.partitionBy("source", "block", "epoch").orderBy(F.xxhash64("doc_id", "epoch", F.lit(seed)), "doc_id")
     at = F.col("before") + F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
-    return drawn.withColumn("at", at).where("at < wanted").select("doc_id", "source", "tokens", "epoch", (F.col("at") / F.col("wanted")).alias("place"))
+    return drawn.withColumn("at", at).where("at < wanted").select("doc_id", "source", "tokens", "epoch", (F.col("at") / F.col("wanted")).alias("place"), *row)
 
 
 def take_mixture(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as often as :func:`mix` draws them, with all their columns.
 
-    ``doc_id`` must be unique; rows that share one are each taken for every draw of
-    it.  Rows without an id are left out.
+    Every row is drawn for itself, whether it shares its ``doc_id`` or has none.
     """
-    return docs.join(mix(docs, **options).select("doc_id"), "doc_id").select(docs.columns)
+    # Numbers are stored with the rows, as a second run of ``docs`` could number them otherwise.
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    # Draws follow the content, so that they repeat however the rows are numbered; maps have no hash.
+    content = [f"`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    drawn = mix(numbered.withColumn("doc_id", F.xxhash64(*content)), row_col="_row", **options).select("_row")
+    return numbered.join(drawn, "_row").select(docs.columns)

@@ -1,5 +1,6 @@
 """URL lists, shards, mixing and nearest vectors against plain Python."""
 
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -72,6 +73,14 @@ def test_repeats_stay_below_the_limit_and_nothing_is_lost(spark):
     assert take_mixture(docs, max_repeats=3, block_tokens=100).columns == docs.columns
 
 
+def test_rows_without_an_id_of_their_own_are_mixed_like_others(spark):
+    rows = [(i, f"big {i}", "big") for i in range(300)] + [(None, f"none {i}", "small") for i in range(30)] + [(7, f"shared {i}", "small") for i in range(30)]
+    rows += [(8, "same", "small")] * 2
+    found = Counter(r["text"] for r in take_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=2, block_tokens=20).collect())
+    assert found.keys() == {text for _, text, _ in rows}
+    assert found.pop("same") <= 4 and max(found.values()) == 2
+
+
 def test_entropy_target_and_budget(spark):
     totals = _drawn(mix(_sources(spark), min_entropy=0.95, budget=3000, block_tokens=100))
     share = np.array(list(totals.values())) / sum(totals.values())
