@@ -46,6 +46,21 @@ def test_shards_are_near_equal_and_slots_gapless(spark, hot):
         assert slots == list(range(len(slots)))
 
 
+def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark):
+    # One text fills 1.5 shards and one 0.6; few ranges put small groups of copies beside them.
+    texts = ["huge" * 25] * 600 + ["large" * 20] * 240 + [f"{i:04d}" * 25 for i in range(190) for _ in range(4)]
+    found = split_evenly(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4, ranges=4).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(shards.pop("huge" * 25)) > 1
+    assert all(len(k) == 1 for k in shards.values())
+    sizes = [sum(r["size"] for r in found if r["shard"] == k) for k in range(4)]
+    assert max(sizes) < 1.15 * min(sizes)
+    for k in range(4):
+        assert sorted(r["slot"] for r in found if r["shard"] == k) == list(range(sum(r["shard"] == k for r in found)))
+
+
 def test_shards_of_an_empty_table(spark):
     assert split_evenly(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
