@@ -114,11 +114,12 @@ def nearest(
     copies = Window.partitionBy("vector").orderBy("id")
     kept = rows.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     indexed = stored(kept.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
-    sample = np.array([r[0] for r in indexed.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").collect()])
+    count = indexed.count()
+    sample = np.array([r[0] for r in _lowest(indexed, count, sample_rows).orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").collect()])
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     codes = learn_codes(sample, k)
-    shards, blocks = -(-indexed.count() // shard_rows), max(1, -(-asked.count() // query_rows))
+    shards, blocks = -(-count // shard_rows), max(1, -(-asked.count() // query_rows))
     # Every block of queries meets every shard of the index.
     held = indexed.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), F.explode(_numbers(blocks)).alias("block"), "vector", "ids")
     posed = asked.select(F.explode(_numbers(shards)).alias("shard"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "vector")
@@ -129,6 +130,14 @@ def nearest(
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _lowest(indexed: DataFrame, count: int, sample_rows: int) -> DataFrame:
+    """About twice the rows of a sample by smallest hash, as a limit takes that many of every partition."""
+    wanted = 2 * sample_rows + 64
+    if wanted >= count:
+        return indexed
+    return indexed.where(F.xxhash64("vector") < F.lit((wanted << 64) // count - (1 << 63)))
+
+
 def _numbers(n: int) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
 

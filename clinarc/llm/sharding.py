@@ -83,11 +83,21 @@ def _splitters(rows: DataFrame, ranges: int, sample: int) -> list[int]:
     """Boundaries of about equal bytes: quantiles of keys drawn with odds that follow their size."""
     # The smallest of exponential times with rates ``size`` are such a draw; hashes make it repeatable.
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "key"), 11) + 1) / F.lit(float(1 << 53))
-    drawn = rows.orderBy(-F.log(chance) / F.col("size")).limit(sample).select("key").collect()
+    timed = rows.select("key", (-F.log(chance) / F.col("size")).alias("time"))
+    drawn = _earliest(timed, sample).orderBy("time").limit(sample).select("key").collect()
     keys = sorted(r["key"] for r in drawn)
     return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
 
 
+def _earliest(timed: DataFrame, sample: int) -> DataFrame:
+    """The rows of the ``sample`` smallest times and few more, as a limit takes that many of every partition."""
+    step = F.floor(F.log2("time") * 4)
+    counts = timed.where("time > 0").groupBy(step.alias("step")).count().orderBy("step").collect()
+    sums = accumulate(r["count"] for r in counts)
+    last = next((r["step"] for r, n in zip(counts, sums, strict=True) if n >= sample), None)
+    return timed if last is None else timed.where((F.col("time") <= 0) | (step <= last))
+
+
 def _range_of(key: Column, bounds: list[int]) -> Column:
     """Number of boundaries at or below ``key``, counted in two steps over groups of boundaries."""
     if not bounds:

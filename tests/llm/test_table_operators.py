@@ -6,9 +6,9 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from clinarc.llm.ann import nearest
+from clinarc.llm.ann import _lowest, nearest
 from clinarc.llm.mixing import mix, take_mixture
-from clinarc.llm.sharding import split_evenly
+from clinarc.llm.sharding import _earliest, split_evenly
 from clinarc.llm.url_lists import apply_lists
 
 
@@ -127,6 +127,17 @@ def test_nearest_vectors_recall_and_order(spark):
     assert {r["query_id"] for r in found} == set(range(0, 1500, 20))
 
 
+def test_samples_leave_most_rows_out_before_they_are_ordered(spark):
+    table = spark.range(0, 20000, 1, 50).selectExpr("array(cast(id as double)) vector", "id key", "(id + 1) / 1000 time")
+    few = _lowest(table, 20000, 500)
+    smallest = lambda df: [r[0] for r in df.selectExpr("xxhash64(vector) h").orderBy("h").limit(500).collect()]
+    assert 500 <= few.count() < 1500 and smallest(few) == smallest(table)
+    assert _lowest(table, 20000, 20000).count() == 20000
+    early = _earliest(table, 500)
+    assert 500 <= early.count() < 1000 and early.where("key < 500").count() == 500
+    assert _earliest(table, 30000).count() == 20000
+
+
 def test_nearest_with_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest(few, few.where("vec_id = 0")).collect()
