@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.llm import ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices
+from clinarc.llm import ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices, word_bpe
 from clinarc.session import scratch_path
 
 
@@ -83,3 +83,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Draws that even out the sources, none used more than twice."""
     return mixing.mix(_table(spark, root, "documents"), max_repeats=2)
+
+
+def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's word-end BPE ids and of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    both = word_bpe.decode(word_bpe.encode(_table(spark, root, "documents"), tokenizer), tokenizer)
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -48,7 +48,7 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
         yield held
 
 
-def larger(batches: Iterator[pa.RecordBatch], size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+def larger(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes or more, none of them empty."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
