@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.llm import ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices, word_bpe
+from clinarc.llm import alignment, ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices, word_bpe
 from clinarc.session import scratch_path
 
 
@@ -93,3 +93,11 @@ def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, root, "documents"), default_tokenizer(), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))

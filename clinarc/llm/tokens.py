@@ -29,6 +29,8 @@ class ByteBpe:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._mark = ranks[_MARK.encode()]
+        tokens = {rank: len(token) for token, rank in ranks.items()}
+        self.lengths = np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers; a null text has none.
@@ -43,6 +45,10 @@ class ByteBpe:
             for text, whole in zip(texts, uncut.to_pylist(), strict=True)
         ]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for."""
+        return self._encoding.decode_bytes(ids.tolist())
+
     def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
         if not len(texts):
             return []
