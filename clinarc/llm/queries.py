@@ -8,11 +8,13 @@ settings to a whole table.  Classifiers learn from part of the labelled rows; th
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.llm import alignment, ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices, word_bpe
+from clinarc.llm import alignment, ann, host_rules, language, mixing, near_dedup, packing, quality_classifier, sharding, token_matrices, vector_codes, word_bpe
+from clinarc.llm.tables import stored
 from clinarc.session import scratch_path
 
 
@@ -101,3 +103,11 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     aligned = alignment.align(_table(spark, root, "documents"), default_tokenizer(), pieces)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def vector_codes_learned(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as 16 bytes, with its error and that of its label."""
+    coded, books = vector_codes.compress(_table(spark, root, "embeddings"), keep=("label",))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = vector_codes.label_errors(stored(coded, "coded"))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
