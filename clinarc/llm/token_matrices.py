@@ -26,8 +26,8 @@ def write_matrices(
 
     A row is one matrix of ``n_rows`` x ``width`` ids, row by row, as little-endian
     unsigned 16-bit numbers, padded with ``end_id``.  Segment k lies between
-    ``cu_seqlens`` k and k + 1 of the flattened matrix; padding is a segment with
-    document -1.  ``position_resets`` holds where position numbers begin again at
+    ``cu_seqlens`` k and k + 1 of the flattened matrix; padding is a segment
+    without document that starts at -1.  ``position_resets`` holds where position numbers begin again at
     0: at each segment.  ``doc_ids`` and ``doc_starts`` name each segment's
     document and the tokens of the document before it, so every text can be put
     together again.  Documents longer than a row are cut into full rows first; the
@@ -82,12 +82,12 @@ def _fill(docs: list, texts: list[np.ndarray], width: int, rows: int, end_id: in
             doc, start, n = pieces[i]
             at = (int(bins[i]) - first) * width + int(offsets[i])
             if at > end:
-                segments.append((end, at - end, -1, 0))
+                segments.append((end, at - end, None, -1))
             ids[at : at + n] = texts[doc][start : start + n]
             segments.append((at, n, docs[doc], start))
             end = at + n
         if end < len(ids):
-            segments.append((end, len(ids) - end, -1, 0))
+            segments.append((end, len(ids) - end, None, -1))
         yield ids, width, segments
 
 
@@ -96,7 +96,7 @@ def _record(matrix: tuple, number: int) -> pa.RecordBatch:
     at, lengths, docs, starts = zip(*segments, strict=True)
     row = {
         "matrix_id": number, "n_rows": len(ids) // width, "width": width, "ids": ids.tobytes(),
-        "n_tokens": sum(n for n, d in zip(lengths, docs, strict=True) if d != -1),
+        "n_tokens": sum(n for n, s in zip(lengths, starts, strict=True) if s >= 0),
         "cu_seqlens": [*at, len(ids)], "position_resets": at, "doc_ids": docs, "doc_starts": starts,
     }
     types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
@@ -108,7 +108,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             ids = np.frombuffer(row["ids"], "<u2").astype(np.int32)
             ends = row["cu_seqlens"]
-            found = [(d, s, ids[a:b]) for d, s, a, b in zip(row["doc_ids"], row["doc_starts"], ends, ends[1:], strict=False) if d != -1]
+            found = [(d, s, ids[a:b]) for d, s, a, b in zip(row["doc_ids"], row["doc_starts"], ends, ends[1:], strict=False) if s >= 0]
             docs, starts, parts = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "start", "ids"]

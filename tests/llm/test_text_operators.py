@@ -51,6 +51,20 @@ def test_quality_held_out_accuracy(spark):
     assert 0 <= found[999]["score"] <= 1
 
 
+def test_quality_signs_late_in_a_text(spark):
+    """Bad texts begin like good ones; only their second half gives them away."""
+    rng = random.Random(5)
+    plain = lambda n: " ".join(rng.choice(["the", "tree", "stands", "near", "old", "river", "and"]) for _ in range(n))
+    junk = lambda n: " ".join(rng.choice(["qzx", "vvkp", "jjwq", "xxkz"]) + rng.choice("0123456789") for _ in range(n))
+    rows = [(i, plain(600) + " " + (junk(600) if i % 2 else plain(600)), (i + 1) % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality_classifier.fit(docs, docs.where("doc_id < 140").select("doc_id", "label"))
+    bad = b"".join(model.dictionaries[1:2])
+    assert b"qzx" in bad and b"qzx" not in model.dictionaries[0]
+    found = {r["doc_id"]: r["predicted"] for r in quality_classifier.score(docs, model).collect()}
+    assert np.mean([found[i] == label for i, _, label in rows[140:]]) > 0.95
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, label int")
@@ -148,14 +162,14 @@ def test_packed_pieces_hold_every_token_once(spark):
 
 
 def test_matrices_give_back_every_text(spark, scratch):
-    rows = _documents(spark)
+    rows = [(i - 1, t) for i, t in _documents(spark)]
     path = f"{scratch}/matrices"
     matrices = token_matrices.write_matrices(spark.createDataFrame(rows, "doc_id long, text string"), default_tokenizer(), path, width=64, rows=8)
     for m in matrices.collect():
         assert len(m["ids"]) == 2 * m["n_rows"] * m["width"]
         assert m["cu_seqlens"][0] == 0 and m["cu_seqlens"][-1] == m["n_rows"] * m["width"]
         assert m["position_resets"] == m["cu_seqlens"][:-1]
-        assert all(a // 64 == (b - 1) // 64 for a, b, d in zip(m["cu_seqlens"], m["cu_seqlens"][1:], m["doc_ids"], strict=False) if d != -1)
+        assert all(a // 64 == (b - 1) // 64 for a, b, s in zip(m["cu_seqlens"], m["cu_seqlens"][1:], m["doc_starts"], strict=False) if s >= 0)
     parts = sorted(token_matrices.read_documents(spark, path).collect())
     joined = {}
     for doc, start, ids in parts:
