@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVEL = 6
@@ -28,6 +28,12 @@ def sample_by_class(docs: DataFrame, labels: DataFrame, per_class: int, id_col:
     return texts.join(F.broadcast(chosen), id_col).select("label", "rank", "text")
 
 
+def excerpt(length: int) -> Column:
+    """``length`` characters of ``text`` from a place that a hash chooses in the whole text."""
+    last = F.greatest(F.length("text") - length, F.lit(0)) + 1
+    return F.substring("text", (F.pmod(F.xxhash64("text"), last) + 1).cast("int"), length)
+
+
 def raw_dictionary(texts: list[bytes], size: int) -> bytes:
     """Excerpts of equal length from all ``texts``, ``size`` bytes together."""
     cut = max(256, size // max(1, len(texts)))

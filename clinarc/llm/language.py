@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.llm.compression import Sizer, raw_dictionary, sample_by_class
+from clinarc.llm.compression import Sizer, excerpt, raw_dictionary, sample_by_class
 
 UNKNOWN = "und"
 
@@ -27,11 +27,12 @@ class LanguageModel:
 def fit(docs: DataFrame, labels: DataFrame, per_language: int = 1500, dictionary_size: int = 1 << 17) -> LanguageModel:
     """Learn dictionaries from at most ``per_language`` labelled documents of each language.
 
-    ``labels`` has ``doc_id`` and ``label``.  First dictionaries sort out samples
+    ``labels`` has ``doc_id`` and ``label``.  Each document gives an excerpt of 600
+    characters from a hashed place in its text.  First dictionaries sort out samples
     that another language codes better, which are mostly mislabelled; the final
     ones hold the rest.  Without labelled documents the model knows no language.
     """
-    rows = sample_by_class(docs, labels, per_language).select("label", F.substring("text", 1, 600).alias("text"), "rank").collect()
+    rows = sample_by_class(docs, labels, per_language).select("label", excerpt(600).alias("text"), "rank").collect()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["label"], r["rank"])):
         texts.setdefault(row["label"], []).append(row["text"].lower().encode())

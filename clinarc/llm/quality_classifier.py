@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.llm.compression import Sizer, raw_dictionary, sample_by_class
+from clinarc.llm.compression import Sizer, excerpt, raw_dictionary, sample_by_class
 from clinarc.llm.tables import stored
 
 # Letters, capitals and digits as one sign each: the form of a text without its words.
@@ -37,7 +37,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4000, dictionary_ro
 
     ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad; null is ignored).  The
     first ``dictionary_rows`` of a class, or half of a small class, fill its
-    dictionaries; the others calibrate the score, weighted to the class shares of
+    dictionaries with excerpts of up to 2,000 characters from hashed places in their
+    texts; the others calibrate the score, weighted to the class shares of
     all labels.  With no example of a class the score is the share of good labels,
     or 0.5 without labels.
     """
@@ -48,7 +49,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 4000, dictionary_ro
     rows = {c: min(dictionary_rows, (min(n, per_class) + 1) // 2) for c, n in totals.items()}
     sample = stored(sample_by_class(docs, labels.where("label in (0, 1)"), per_class), "quality-sample")
     first = F.when(F.col("label") == 1, rows[1]).otherwise(rows[0])
-    known = sample.where(F.col("rank") <= first).select("label", "rank", F.substring("text", 1, 2000).alias("text")).orderBy("label", "rank").collect()
+    known = sample.where(F.col("rank") <= first).select("label", "rank", excerpt(2000).alias("text")).orderBy("label", "rank").collect()
     texts = [[r["text"].encode() for r in known if r["label"] == c] for c in (1, 0)]
     dictionaries = [raw_dictionary(t, dictionary_size) for t in texts]
     dictionaries += [raw_dictionary([x.translate(_FORM) for x in t], dictionary_size) for t in texts]
