@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinarc.llm.tables import stored
-from clinarc.llm.text import larger
+from clinarc.llm.text import sized
 from clinarc.llm.tokens import load
 
 # Both tokenizers start a token at a single blank before a visible character, so
 # a text can be cut there.  Texts with other uses of blanks are aligned in one piece.
-_UNCUT = r"^ | ([\s\v\x{85}\p{Z}]|$)"
+_UNCUT = r"^( |$)| ([\s\x{85}\p{Z}]|$)|\v"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
 
 
@@ -45,10 +46,16 @@ def row_products(left: Csr, right: Csr) -> tuple[np.ndarray, np.ndarray]:
     rows = np.repeat(np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts)), size)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size)
     columns = right.columns[np.repeat(right.starts[left.columns], size) + within]
-    found = np.unique(rows << 32 | columns)
+    found, _ = _runs(np.sort(rows << 32 | columns))
     return found >> 32, found & 0xFFFFFFFF
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ordered array of numbers from 0 on, and how often each comes."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
 @lru_cache
 def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
     """A sentencepiece model and the bytes each of its pieces stands for."""
@@ -58,34 +65,48 @@ def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes
 
 
 class _Parts(NamedTuple):
-    """Alignment of distinct text parts: numbers a part, groups as text, and its links."""
+    """Alignment of distinct text parts: numbers, groups as text and links of each.
+
+    A link is the place of its id pair, A << 32 | B, in ``pairs``."""
 
     counts: np.ndarray
     groups: pa.Array
     links: pa.ListArray
+    pairs: np.ndarray
     ok: np.ndarray
 
 
-def _align(parts: list[str], ranks: str, pieces: str) -> _Parts:
-    """Align each part, with a blank before it, in the tokens of both tokenizers."""
+def _align(words: pa.Array, texts: pa.Array, ranks: str, pieces: str) -> _Parts:
+    """Align ``words``, which hold no blank, and whole ``texts``, each with a blank before it."""
     coder, (model, piece_bytes) = load(ranks), _pieces(pieces)
-    lead = [" " + p for p in parts]
-    a, b = coder.encode(pa.array(lead)), [np.array(x, np.int64) for x in model.encode(parts, num_threads=1)]
-    ok = np.array([
-        coder.decode(x) == (raw := text.encode()) and b"".join(map(piece_bytes.__getitem__, y)) == raw
-        for text, x, y in zip(lead, a, b, strict=True)
-    ], bool)
-    none = np.empty(0, np.int64)
-    a, b = ([x if fits else none for x, fits in zip(ids, ok, strict=True)] for ids in (a, b))
-    n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a, b))
-    a, b = (np.concatenate([none, *ids]).astype(np.int64) for ids in (a, b))
+    a, ends = coder.after_blank(words)
+    whole = coder.encode(pc.binary_join_element_wise("", texts, " "))
+    a = np.concatenate([a, *whole]).astype(np.int64)
+    n_a = np.concatenate([np.diff(ends, prepend=0), np.array([len(ids) for ids in whole], np.int64)])
+    parts = pa.concat_arrays([words, texts]).to_pylist()
+    listed = model.encode(parts, num_threads=1)
+    n_b = np.fromiter(map(len, listed), np.int64, len(parts))
+    b = np.fromiter(chain.from_iterable(listed), np.int64, n_b.sum())
+    lengths_a, lengths_b = (np.fromiter(map(len, tokens), np.int64)[ids] for tokens, ids in ((coder.tokens, a), (piece_bytes, b)))
+
+    # Tokens that don't spell their part exactly are left out.
+    size = 1 + pc.binary_length(pa.array(parts, pa.string())).to_numpy().astype(np.int64)
+    part_a, part_b = (np.repeat(np.arange(len(parts)), n) for n in (n_a, n_b))
+    ok = (np.bincount(part_a, lengths_a, len(parts)) == size) & (np.bincount(part_b, lengths_b, len(parts)) == size)
+    spelt = [b"".join(map(tokens.__getitem__, ids.tolist())) for tokens, ids in ((coder.tokens, a[ok[part_a]]), (piece_bytes, b[ok[part_b]]))]
+    raw = "".join(" " + p for p, fits in zip(parts, ok.tolist(), strict=True) if fits).encode()
+    if spelt != [raw, raw]:
+        at = np.cumsum([0, *np.where(ok, size, 0)]).tolist()
+        ok &= [spelt[0][i:j] == spelt[1][i:j] == raw[i:j] for i, j in pairwise(at)]
+    a, lengths_a, b, lengths_b = a[ok[part_a]], lengths_a[ok[part_a]], b[ok[part_b]], lengths_b[ok[part_b]]
+    n_a, n_b = np.where(ok, n_a, 0), np.where(ok, n_b, 0)
+    ends_a, ends_b = np.cumsum([0, *lengths_a]), np.cumsum([0, *lengths_b])
     # All parts lie in a row on one axis of bytes; a token's row holds the bytes it covers.
-    ends_a, ends_b = np.cumsum([0, *coder.lengths[a]]), np.cumsum([0, *np.array([len(p) for p in piece_bytes])[b]])
     size = int(ends_a[-1])
     bytes_a, bytes_b = Csr(ends_a, np.arange(size)), Csr(ends_b, np.arange(size))
     row, column = row_products(bytes_a, bytes_b.transposed(size))
     # A group ends where a token of each ends; its tokens share it.
-    borders = np.intersect1d(ends_a[1:], ends_b[1:])
+    borders = np.intersect1d(ends_a[1:], ends_b[1:], assume_unique=True)
     group_a, group_b = np.searchsorted(borders, ends_a[1:]), np.searchsorted(borders, ends_b[1:])
     in_a, in_b = (Csr(np.arange(len(g) + 1), g) for g in (group_a, group_b))
     shared, _ = row_products(in_a, in_b.transposed(len(borders)))
@@ -97,8 +118,10 @@ def _align(parts: list[str], ranks: str, pieces: str) -> _Parts:
     counts = np.column_stack([n_a, n_b, np.diff(group_starts), np.diff(link_starts), np.bincount(part_of[shared], minlength=len(parts))])
     sides = [_joined(pa.array(ids).cast(pa.string()), np.searchsorted(g, np.arange(len(borders) + 1)), ",") for ids, g in ((a, group_a), (b, group_b))]
     texts = _joined(pc.binary_join_element_wise(*sides, "|"), group_starts, ";")
-    links = pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pa.array(a[row] << 32 | b[column]))
-    return _Parts(counts, texts, links, ok)
+    linked = a[row] << 32 | b[column]
+    pairs, _ = _runs(np.sort(linked))
+    links = pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pa.array(np.searchsorted(pairs, linked)))
+    return _Parts(counts, texts, links, pairs, ok)
 
 
 def _joined(texts: pa.Array, starts: np.ndarray, sign: str) -> pa.Array:
@@ -120,7 +143,7 @@ def align(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in larger(batches):
+        for batch in sized(batches, 1 << 21):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_documents(batch.column("text"), ranks, pieces)], names)
 
     names = ["doc_id", *_COUNTS, "groups", "links"]
@@ -134,14 +157,13 @@ def _documents(texts: pa.Array, ranks: str, pieces: str) -> list[pa.Array]:
     split = pc.split_pattern(texts, " ")
     size = np.where(uncut, 1, pc.list_value_length(split).to_numpy(zero_copy_only=False))
     starts = np.cumsum([0, *size])
-    flat = pa.concat_arrays([split.filter(pa.array(~uncut)).flatten(), texts.filter(pa.array(uncut))]).dictionary_encode()
-    order = np.argsort(np.repeat(uncut, size), kind="stable")
-    which = np.empty(len(order), np.int64)
-    which[order] = flat.indices.to_numpy()
-    known = _align(flat.dictionary.to_pylist(), ranks, pieces)
-
-    # A text without characters has one empty part; it has no tokens.
-    fits = np.logical_and.reduceat(known.ok[which], starts[:-1]) & (pc.binary_length(texts).to_numpy() > 0)
+    words, whole = split.filter(pa.array(~uncut)).flatten().dictionary_encode(), texts.filter(pa.array(uncut))
+    which = np.empty(starts[-1], np.int64)
+    which[~np.repeat(uncut, size)] = words.indices.to_numpy()
+    which[np.repeat(uncut, size)] = len(words.dictionary) + np.arange(len(whole))
+    known = _align(words.dictionary, whole, ranks, pieces)
+
+    fits = np.logical_and.reduceat(known.ok[which], starts[:-1])
     kept = np.repeat(fits, size)
     which, size = which[kept], np.where(fits, size, 0)
     starts = np.cumsum([0, *size])
@@ -150,10 +172,9 @@ def _documents(texts: pa.Array, ranks: str, pieces: str) -> list[pa.Array]:
     groups = _joined(known.groups.take(pa.array(which)), starts, ";")
 
     links = known.links.take(pa.array(which))
-    pairs, pair = np.unique(links.flatten().to_numpy(), return_inverse=True)
-    found, n = np.unique(np.repeat(doc, pc.list_value_length(links).to_numpy()) * max(1, len(pairs)) + pair, return_counts=True)
-    at, pair = np.divmod(found, max(1, len(pairs)))
-    fields = [pa.array(v, pa.int32()) for v in (pairs[pair] >> 32, pairs[pair] & 0xFFFFFFFF, n)]
+    found, n = _runs(np.sort(np.repeat(doc, pc.list_value_length(links).to_numpy()) << 32 | links.flatten().to_numpy()))
+    at, pair = found >> 32, known.pairs[found & 0xFFFFFFFF]
+    fields = [pa.array(v, pa.int32()) for v in (pair >> 32, pair & 0xFFFFFFFF, n)]
     rows = pa.StructArray.from_arrays(fields, ["a", "b", "n"])
     linked = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.arange(len(texts) + 1)), pa.int32()), rows)
     return [*map(pa.array, totals), groups, linked]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinarc.llm.best_fit import best_fit_decreasing, cut_lengths
-from clinarc.llm.text import larger
+from clinarc.llm.text import sized
 from clinarc.llm.tokens import load
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -37,7 +37,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, c
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     coder = load(tokenizer)
-    for batch in larger(batches):
+    for batch in sized(batches):
         rows = []
         for doc, ids in zip(batch.column("doc_id").to_pylist(), coder.encode(batch.column("text")), strict=True):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")

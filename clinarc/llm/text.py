@@ -48,14 +48,17 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
         yield held
 
 
-def larger(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes or more, none of them empty."""
+def sized(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, none of them empty.
+
+    Small batches are joined and large ones cut; only a single row can be much larger."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-        if sum(b.nbytes for b in held) >= size:
-            yield pa.concat_batches(held)
-            held = []
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            held.append(batch.slice(start, step))
+            if sum(b.nbytes for b in held) >= size:
+                yield pa.concat_batches(held)
+                held = []
     if held:
         yield pa.concat_batches(held)

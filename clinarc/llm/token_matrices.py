@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinarc.llm.best_fit import best_fit_decreasing, cut_lengths
-from clinarc.llm.text import larger
+from clinarc.llm.text import sized
 from clinarc.llm.tokens import load
 
 MATRIX = (
@@ -49,7 +49,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def _matrices(batches: Iterator[pa.RecordBatch], tokenizer: str, width: int, rows: int, end_id: int, chunk: int) -> Iterator[pa.RecordBatch]:
     coder = load(tokenizer)
     docs, held, size, number = [], [], 0, 0
-    for batch in larger(batches):
+    for batch in sized(batches):
         for doc, ids, task in zip(batch.column("doc_id").to_pylist(), coder.encode(batch.column("text")), batch.column("task").to_pylist(), strict=True):
             ids = np.append(ids, np.uint32(end_id))
             if ids.max() > 0xFFFF:

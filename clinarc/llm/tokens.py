@@ -29,8 +29,7 @@ class ByteBpe:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._mark = ranks[_MARK.encode()]
-        tokens = {rank: len(token) for token, rank in ranks.items()}
-        self.lengths = np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)])
+        self.tokens = sorted(ranks, key=ranks.get)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers; a null text has none.
@@ -45,9 +44,11 @@ class ByteBpe:
             for text, whole in zip(texts, uncut.to_pylist(), strict=True)
         ]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that ids stand for."""
-        return self._encoding.decode_bytes(ids.tolist())
+    def after_blank(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words``, each with a blank before it, in a row, and where each word's ids end.
+
+        A word is not empty and holds neither a blank nor a vertical tab."""
+        return self._words(words, " ") if len(words) else (np.empty(0, np.uint32), np.empty(0, np.int64))
 
     def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
         if not len(texts):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from clinarc.llm.text import larger
+from clinarc.llm.text import sized
 
 _KNOWN_WORDS = 1 << 18
 
@@ -147,7 +147,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(tokenizer)
-        for batch in larger(batches):
+        for batch in sized(batches):
             ids = [coder.encode(t.as_py() or "") for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
