@@ -196,13 +196,18 @@ def silver_encounters(csv_enc: DataFrame, pv1: DataFrame, ccda_enc: DataFrame) -
     return csv.unionByName(hl7).unionByName(cda)
 
 
+def by_csv_id(xwalk: DataFrame, id_name: str, key: str) -> DataFrame:
+    """(``key``, ``id_name``): one master ID per CSV ID, the smallest if it was delivered under several names."""
+    return xwalk.where(F.col("csv_id").isNotNull()).groupBy(F.col("csv_id").alias(key)).agg(F.min(id_name).alias(id_name))
+
+
 def encounter_union(csv_enc: DataFrame, pv1: DataFrame, in1: DataFrame, ccda_enc: DataFrame, lookup: DataFrame,
                     providers_x: DataFrame, facilities_x: DataFrame, payers_x: DataFrame) -> DataFrame:
     """Encounters of all feeds keyed by master patient ID, with master facility,
     provider and payer IDs (NULL when unmatched).  One row per source row."""
-    fac_csv = facilities_x.where(F.col("csv_id").isNotNull()).select(F.col("csv_id").alias("_fc"), "facility_id")
-    prov_csv = providers_x.where(F.col("csv_id").isNotNull()).select(F.col("csv_id").alias("_pc"), "provider_id")
-    pay_csv = payers_x.where(F.col("csv_id").isNotNull()).select(F.col("csv_id").alias("_yc"), "payer_id")
+    fac_csv, prov_csv, pay_csv = (
+        by_csv_id(x, name, key) for x, name, key in ((facilities_x, "facility_id", "_fc"), (providers_x, "provider_id", "_pc"), (payers_x, "payer_id", "_yc"))
+    )
     csv = resolve_mpi(csv_enc, lookup, "CSV", "patient")
     csv = (
         csv.join(fac_csv, csv["organization"] == fac_csv["_fc"], "left")
