@@ -27,6 +27,12 @@ def unknown_if_blank(col: Column | str) -> Column:
     return F.when(c.isNull() | (F.trim(c) == ""), F.lit("Unknown")).otherwise(c)
 
 
+def is_missing(col: Column | str) -> Column:
+    """Whether a value is NULL, blank text or the Silver sentinel ``'Unknown'``."""
+    c = _c(col)
+    return c.isNull() | (F.trim(c.cast("string")) == "") | (c.cast("string") == "Unknown")
+
+
 def md5_hex(*parts: Column | str, sep: str | None = None) -> Column:
     """Lower-case hex MD5 of the parts concatenated (with ``sep`` between them)."""
     cols = [_c(p) for p in parts]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinarc.functions.columns import blank_to_null, csv_ts, date_iso10, unknown_if_blank
+from clinarc.functions.columns import blank_to_null, csv_ts, date_iso10, is_missing, unknown_if_blank
 
 FEEDS = ("CSV", "HL7", "CCDA")
 
@@ -302,16 +302,15 @@ def _source_row(file_col: str, row_col: str) -> Column:
     return F.concat_ws(":", F.col(file_col), F.lpad(F.col(row_col).cast("string"), 19, "0"))
 
 
-def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFrame, now: Column) -> DataFrame:
-    """Patients of the three feeds in one 31-column shape.
+def _with_sentinels(rows: DataFrame) -> DataFrame:
+    return rows.select(*[unknown_if_blank(F.col(c)).alias(c) if c in _TEXT_PATIENT_COLUMNS or c == "patient_id"
+                         else F.col(c) for c in rows.columns])
 
-    Blank text becomes ``'Unknown'``; numbers are parsed at their declared scale
-    with safe casts (bad values NULL); a coverage given as a fraction (at most 1)
-    is kept, a larger one is read as a percentage and divided by 100.
-    ``record_source_id`` names the source file and row; later rows of a file, and
-    files with later names, sort higher."""
+
+def csv_silver_patients(csv_patients: DataFrame) -> DataFrame:
+    """Patients of CSV extracts in the shape of :func:`silver_patients`, without its times."""
     cov = F.col("healthcare_coverage").try_cast("decimal(18,4)")
-    csv = csv_patients.select(
+    return _with_sentinels(csv_patients.select(
         F.col("id").alias("patient_id"), F.col("first").alias("first_name"), F.col("last").alias("last_name"),
         F.lit(None).cast("string").alias("middle"), "prefix", "suffix", "maiden",
         date_iso10(F.col("birthdate")).alias("birth_date"), date_iso10(F.col("deathdate")).alias("death_date"),
@@ -324,7 +323,18 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         F.col("income").try_cast("decimal(18,2)").alias("income"),
         F.lit("CSV").alias("source_system"),
         _source_row("src_filename", "src_row_number").alias("record_source_id"),
-    )
+    ))
+
+
+def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFrame, now: Column) -> DataFrame:
+    """Patients of the three feeds in one 31-column shape.
+
+    Blank text becomes ``'Unknown'``; numbers are parsed at their declared scale
+    with safe casts (bad values NULL); a coverage given as a fraction (at most 1)
+    is kept, a larger one is read as a percentage and divided by 100.
+    ``record_source_id`` names the source file and row; later rows of a file, and
+    files with later names, sort higher."""
+    csv = csv_silver_patients(csv_patients)
     hl7 = pid.where(F.col("patient_id").isNotNull()).select(
         "patient_id", "first_name", "last_name", F.col("middle_name").alias("middle"),
         *[F.lit(None).cast("string").alias(c) for c in ("prefix", "suffix", "maiden")],
@@ -357,13 +367,7 @@ def silver_patients(csv_patients: DataFrame, pid: DataFrame, ccda_people: DataFr
         F.col("doc_id").alias("record_source_id"),
     )
     u = csv.unionByName(hl7).unionByName(cda)
-    u = u.select(*[unknown_if_blank(F.col(c)).alias(c) if c in _TEXT_PATIENT_COLUMNS or c == "patient_id"
-                   else F.col(c) for c in u.columns])
-    return u.withColumn("created_at", now).withColumn("updated_at", now).select(*SILVER_PATIENT_COLUMNS)
-
-
-def _missing(c: Column) -> Column:
-    return c.isNull() | (F.trim(c.cast("string")) == "") | (c.cast("string") == "Unknown")
+    return _with_sentinels(u).withColumn("created_at", now).withColumn("updated_at", now).select(*SILVER_PATIENT_COLUMNS)
 
 
 def merge_patients(target: DataFrame, incoming: DataFrame, now: Column) -> DataFrame:
@@ -376,7 +380,7 @@ def merge_patients(target: DataFrame, incoming: DataFrame, now: Column) -> DataF
     sentinel never overwrites a real value; ``created_at`` is kept and
     ``updated_at`` set to ``now``.  New keys are inserted; untouched keys stay."""
     keys = ["source_system", "patient_id"]
-    latest = incoming.where(~_missing(F.col("patient_id"))).groupBy(*keys).agg(
+    latest = incoming.where(~is_missing(F.col("patient_id"))).groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in incoming.columns if c not in keys]), F.col("record_source_id")).alias("_r")
     ).select(*keys, "_r.*")
     t = target.alias("t")
@@ -394,7 +398,7 @@ def merge_patients(target: DataFrame, incoming: DataFrame, now: Column) -> DataF
         else:
             sv, tv = F.col(f"s.{c}"), F.col(f"t.{c}")
             cols.append(
-                F.when(matched, F.when(_missing(sv) & ~_missing(tv), tv).otherwise(sv))
+                F.when(matched, F.when(is_missing(sv) & ~is_missing(tv), tv).otherwise(sv))
                 .when(F.col("t.patient_id").isNotNull(), tv)
                 .otherwise(sv)
                 .alias(c)

@@ -15,8 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinarc.functions.columns import csv_ts
 from clinarc.operators import allergy, ccda, csv_bronze, followup, hl7, immunization, readmission, scorecard, silver
 from clinarc.operators import medication_errors as me
+from clinarc.operators import timeline
+from clinarc.operators.patient_history import delivered_patients, extend_history
 from clinarc.plans import queries as q
 from clinarc.plans.feeds import Feeds
 from clinarc.sources import formats
@@ -95,10 +98,11 @@ def csv_typed_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
 # ------------------------------------------------------------------ Silver
 
 
-def refresh_crosswalks(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> dict[str, str]:
+def refresh_crosswalks(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None,
+                       feeds: Feeds | None = None) -> dict[str, str]:
     """Upsert the patient, provider, facility and payer crosswalks and the patient
     dimension into their stored snapshots (created_at kept, updated_at set)."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     ts = F.lit(now or q.latest_load_time(f)).cast("timestamp_ntz")
     targets = {
         "patient_crosswalk": (f.patient_crosswalk, ["mpi_id"]),
@@ -113,6 +117,54 @@ def refresh_crosswalks(spark: SparkSession, root: str, out: str, now: dt.datetim
     return paths
 
 
+def crosswalk_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Refresh the stored crosswalks twice, from the CSV extracts and then from all feeds.
+
+    Returns the four stored crosswalks as one table of master IDs; those known from
+    the first run keep their ``created_at``."""
+    waiting = {n: Feeds(spark, root).raw(n).where("false") for n in ("hl7_lines", "ccda_documents")}
+    for overrides in (waiting, None):
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        refresh_crosswalks(spark, root, out, now, Feeds(spark, root, overrides))
+    kinds = {"patient": ("mpi_id", "csv_patient_id", "hl7_patient_id")}
+    kinds |= {k: (f"{k}_id", "csv_id", "hl7_id") for k in ("provider", "facility", "payer")}
+    return reduce(DataFrame.unionByName, [
+        read_snapshot(spark, f"{out}/{k}_crosswalk").select(
+            F.lit(k).alias("crosswalk"), F.col(master).alias("master_id"), F.col(csv).alias("csv_id"), F.col(hl7_id).alias("hl7_id"),
+            "source_priority", "created_at", "updated_at")
+        for k, (master, csv, hl7_id) in kinds.items()])
+
+
+def patient_timeline(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Every patient's events of all feeds, stored by patient and time, so that one
+    patient's are read without the others'.  Returns the stored table."""
+    f = Feeds(spark, root)
+    encounters = _save(spark, f.encounter_union, f"{out}/encounter_union")
+    csv = F.lit("CSV")
+    parts = [
+        timeline.events(silver.resolve_mpi(f.bronze(entity), f.patient_lookup, "CSV", "patient"), kind, csv, csv_ts("start"))
+        for entity, kind in (("medications", "MEDICATION"), ("allergies", "ALLERGY"), ("conditions", "DIAGNOSIS"), ("procedures", "PROCEDURE"))
+    ]
+    done = silver.resolve_mpi(f.ccda_domain("procedures"), f.patient_lookup, "CCDA", "patient_id")
+    parts.append(timeline.events(done, "PROCEDURE", F.lit("CCDA"), F.col("start_iso")))
+    parts.append(timeline.events(q.observations_of(f), "OBSERVATION", F.col("source_system"), F.col("observed_ts")))
+    shots = q._imm_union(f)
+    for feed in ("CSV", "CCDA"):
+        given = silver.resolve_mpi(shots.where(F.col("source_system") == feed), f.patient_lookup, feed, "patient_id")
+        parts.append(timeline.events(given, "IMMUNIZATION", F.col("source_system"), F.col("imm_date")))
+    write_clustered(timeline.patient_timeline(parts, encounters), f"{out}/patient_timeline", ["mpi_id", "event_ts"])
+    return spark.read.parquet(f"{out}/patient_timeline")
+
+
+def patient_history(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Store the demographic history of the CSV patients, then add the later extracts to it."""
+    f, base, history = Feeds(spark, root), f"{out}/patient_history", None
+    for sequence, name in enumerate(("csv_lines", "csv_patient_changes")):
+        people = silver.csv_silver_patients(csv_bronze.csv_to_bronze(f.raw(name), "patients"))
+        history = _save(spark, extend_history(history, delivered_patients(people, sequence)), f"{base}/v={sequence}")
+    return history
+
+
 def _versions(spark: SparkSession, base: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
@@ -144,10 +196,10 @@ def upsert_snapshot(spark: SparkSession, df: DataFrame, base: str, keys: list[st
     return path
 
 
-def patient_silver_merge(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> DataFrame:
+def patient_silver_merge(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None, feeds: Feeds | None = None) -> DataFrame:
     """Merge the three feeds' patient records into the stored Silver patient table,
     field by field, as the next snapshot version.  Returns the merged table."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     t = now or q.latest_load_time(f)
     incoming = f.silver_patients(t)
     base = f"{out}/silver_patients"

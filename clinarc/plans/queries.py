@@ -169,7 +169,11 @@ def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_observations(spark: SparkSession, root: str) -> DataFrame:
     """Laboratory results and vital signs of the three feeds by master patient ID."""
-    f = Feeds(spark, root)
+    return observations_of(Feeds(spark, root))
+
+
+def observations_of(f: Feeds) -> DataFrame:
+    """Laboratory results and vital signs over already opened feeds."""
     return observations.silver_observations(f.bronze("observations"), f.hl7_segment("OBX"), f.hl7_segment("OBR"),
                                             f.ccda_domain("results"), f.ccda_domain("vitals"), f.patient_lookup)
 
@@ -636,10 +640,35 @@ def allergy_clustered_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_silver_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Silver patients merged field by field into a new stored snapshot."""
+    """Silver patients stored, then merged field by field with a later extract of changed ones."""
+    from clinarc.plans import jobs
+
+    out = _run_dir(spark, "patient_silver_merge")
+    jobs.patient_silver_merge(spark, root, out)
+    f = Feeds(spark, root)
+    later = {"csv_lines": f.raw("csv_patient_changes"), **{n: f.raw(n).where("false") for n in ("hl7_lines", "ccda_documents")}}
+    return jobs.patient_silver_merge(spark, root, out, latest_load_time(f) + dt.timedelta(seconds=1), Feeds(spark, root, later))
+
+
+def crosswalk_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Master IDs of all stored crosswalks after another feed has arrived, with when each was created."""
+    from clinarc.plans import jobs
+
+    return jobs.crosswalk_refresh(spark, root, _run_dir(spark, "crosswalk_refresh"))
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's history over all feeds, every event tied to the stay it fell into."""
+    from clinarc.plans import jobs
+
+    return jobs.patient_timeline(spark, root, _run_dir(spark, "patient_timeline"))
+
+
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Demographic versions of every CSV patient over successive deliveries."""
     from clinarc.plans import jobs
 
-    return jobs.patient_silver_merge(spark, root, _run_dir(spark, "patient_silver_merge"))
+    return jobs.patient_history(spark, root, _run_dir(spark, "patient_history"))
 
 
 def hl7_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ RAW_TABLES = (
     "ccda_documents",
     "csv_lines",
     "csv_master_lines",
+    "csv_patient_changes",
     "allergen_lookup",
     "contra_rules",
 )
