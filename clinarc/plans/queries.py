@@ -650,6 +650,17 @@ def patient_silver_merge(spark: SparkSession, root: str) -> DataFrame:
     return jobs.patient_silver_merge(spark, root, out, latest_load_time(f) + dt.timedelta(seconds=1), Feeds(spark, root, later))
 
 
+def coverage_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Immunization coverage stored once, then brought up to a later patients extract.
+
+    Patients who moved change their slice; only their months are written again."""
+    from clinarc.plans import coverage
+
+    f, base = Feeds(spark, root), _run_dir(spark, "coverage_refresh")
+    coverage.refresh_coverage(f, base)
+    return coverage.take_in(f, {"csv_lines": f.raw("csv_patient_changes")}, base)
+
+
 def crosswalk_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Master IDs of all stored crosswalks after another feed has arrived, with when each was created."""
     from clinarc.plans import jobs
