@@ -59,11 +59,11 @@ ENTITY_COLUMNS: dict[str, tuple[str, ...]] = {
     "supplies": ("date", "patient", "encounter", "code", "description", "quantity"),
 }
 
-# One cell: a quoted cell (with anything up to the next comma after its closing
-# quote) or a run of non-comma characters.  The line gets a leading comma so every
+# One cell: a quoted cell (with anything up to the next separator after its closing
+# quote) or a run of other characters.  The line gets a leading separator so every
 # cell follows exactly one separator and no match is empty.  Possessive repeats keep
 # the matcher's stack flat however long a cell is.
-_CELL = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+_CELL = r'[SEP]("(?:[^"]++|"")*+"[^SEP]*|[^SEP]*)'
 _QUOTED = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
@@ -72,9 +72,9 @@ def entity_of(filename: Column) -> Column:
     return F.regexp_replace(F.substring_index(filename, "/", -1), r"(?i)\.csv$", "")
 
 
-def csv_cells(line: Column) -> Column:
-    """Split one CSV line into its cells (unquoted, not yet trimmed)."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+def csv_cells(line: Column, separator: str = ",") -> Column:
+    """Split one line at ``,`` or ``|`` into its cells (unquoted, not yet trimmed)."""
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(_CELL.replace("SEP", separator)), 1)
 
     def unquote(c: Column) -> Column:
         return F.when(

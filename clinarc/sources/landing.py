@@ -7,7 +7,7 @@ the same shapes by :func:`read_lines` and :func:`read_xml_documents`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,8 +61,7 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*", line_col: str =
     Returns ``(filename, <row_col>, <line_col>)`` with 1-based line numbers.  Each
     file is read whole (``wholetext``) so its line numbers are exact; lines end
     in CR, LF or CRLF.  Blank lines are skipped but keep their numbering gap.
-    One file must fit in a task; very large extracts belong in
-    :func:`read_table_files`.
+    One file must fit in a task; very large ones belong in :func:`land_lines`.
     """
     raw = (
         spark.read.option("pathGlobFilter", glob)
@@ -76,6 +75,27 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*", line_col: str =
     )
 
 
+def land_lines(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Store the lines of text files below ``out``, each file read by as many tasks as its size calls for.
+
+    Returns ``(filename, row_number, line)`` and the partition columns of ``path``.  Line
+    numbers are exact and count blank lines: a task knows a line's place in its range of
+    bytes, and a running sum over the ranges of a file, a row each, gives what comes before."""
+    files = spark.read.text(path)
+    folders = [c for c in files.columns if c != "value"]
+    ranges = files.select(
+        *folders, F.col("_metadata.file_path").alias("filename"), F.col("_metadata.file_block_start").alias("_range"),
+        # Rises by one from line to line of a range.
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    writer = ranges.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*folders) if folders else writer).parquet(out)
+    stored = spark.read.schema(ranges.schema).parquet(out)
+    before = F.sum("_lines").over(Window.partitionBy("filename").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = stored.groupBy("filename", "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    starts = starts.select("filename", "_range", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return stored.join(starts, ["filename", "_range"]).select(*folders, "filename", (F.col("_at") + F.col("_shift")).alias("row_number"), "line")
+
+
 def read_xml_documents(spark: SparkSession, path: str, glob: str = "*.xml") -> DataFrame:
     """One row per XML file: ``(file_name, doc, load_ts)``; the text stays unparsed.
 
