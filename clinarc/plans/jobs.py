@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from clinarc.functions.columns import csv_ts
 from clinarc.operators import allergy, ccda, csv_bronze, followup, hl7, immunization, readmission, scorecard, silver
 from clinarc.operators import medication_errors as me
-from clinarc.operators import timeline
+from clinarc.operators import research, timeline
 from clinarc.operators.patient_history import delivered_patients, extend_history
 from clinarc.plans import queries as q
-from clinarc.plans.feeds import Feeds
+from clinarc.plans.feeds import Feeds, materialize
 from clinarc.sources import formats
 from clinarc.sources.sinks import upsert, write_clustered, write_table
 
@@ -135,11 +135,8 @@ def crosswalk_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
         for k, (master, csv, hl7_id) in kinds.items()])
 
 
-def patient_timeline(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Every patient's events of all feeds, stored by patient and time, so that one
-    patient's are read without the others'.  Returns the stored table."""
-    f = Feeds(spark, root)
-    encounters = _save(spark, f.encounter_union, f"{out}/encounter_union")
+def timeline_of(f: Feeds, encounters: DataFrame) -> DataFrame:
+    """Every patient's events of all feeds, each with the stay in ``encounters`` it fell into."""
     csv = F.lit("CSV")
     parts = [
         timeline.events(silver.resolve_mpi(f.bronze(entity), f.patient_lookup, "CSV", "patient"), kind, csv, csv_ts("start"))
@@ -152,10 +149,30 @@ def patient_timeline(spark: SparkSession, root: str, out: str) -> DataFrame:
     for feed in ("CSV", "CCDA"):
         given = silver.resolve_mpi(shots.where(F.col("source_system") == feed), f.patient_lookup, feed, "patient_id")
         parts.append(timeline.events(given, "IMMUNIZATION", F.col("source_system"), F.col("imm_date")))
-    write_clustered(timeline.patient_timeline(parts, encounters), f"{out}/patient_timeline", ["mpi_id", "event_ts"])
+    return timeline.patient_timeline(parts, encounters)
+
+
+def patient_timeline(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Every patient's events of all feeds, stored by patient and time, so that one
+    patient's are read without the others'.  Returns the stored table."""
+    f = Feeds(spark, root)
+    encounters = _save(spark, f.encounter_union, f"{out}/encounter_union")
+    write_clustered(timeline_of(f, encounters), f"{out}/patient_timeline", ["mpi_id", "event_ts"])
     return spark.read.parquet(f"{out}/patient_timeline")
 
 
+def research_extract(spark: SparkSession, root: str, out: str, key: str) -> DataFrame:
+    """The patient timeline without identifying data, stored at ``out`` (see :func:`research.without_identity`).
+
+    Intermediate tables with patients' data lie in scratch folders, never below ``out``."""
+    f = Feeds(spark, root)
+    events = materialize(timeline_of(f, materialize(f.encounter_union, "encounter_union")), "patient_timeline")
+    people = research.known_people(f.patient_crosswalk, silver.patient_dim(f.patient_crosswalk, f.bronze("patients")))
+    # Sorted by the new IDs, so the order of rows tells nothing about the old ones.
+    write_clustered(research.without_identity(events, people, key), out, ["person_id", "day_no"])
+    return spark.read.parquet(out)
+
+
 def patient_history(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Store the demographic history of the CSV patients, then add the later extracts to it."""
     f, base, history = Feeds(spark, root), f"{out}/patient_history", None

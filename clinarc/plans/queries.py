@@ -10,11 +10,12 @@ never the wall clock.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinarc.operators import allergy, ccda, claims, csv_bronze, followup, hl7, immunization, observations, quality, readmission, silver
+from clinarc.operators import allergy, ccda, claims, csv_bronze, followup, hl7, immunization, observations, orders, quality, readmission, silver
 from clinarc.operators import medication_errors as me
 from clinarc.plans.feeds import Feeds
 
@@ -178,6 +179,13 @@ def observations_of(f: Feeds) -> DataFrame:
                                             f.ccda_domain("results"), f.ccda_domain("vitals"), f.patient_lookup)
 
 
+def order_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Every laboratory order with its status, hours to the first result and abnormal findings."""
+    f = Feeds(spark, root)
+    return orders.order_turnaround(f.hl7_segment("ORC"), f.hl7_segment("OBR"), f.hl7_segment("OBX"),
+                                   hl7.hl7_message_index(f.hl7_message_lines), f.patient_lookup)
+
+
 def encounter_classes(spark: SparkSession, root: str) -> DataFrame:
     """Silver encounters with normalized class and length of stay in days."""
     return readmission.encounter_classes(Feeds(spark, root).silver_encounters)
@@ -675,6 +683,14 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
     return jobs.patient_timeline(spark, root, _run_dir(spark, "patient_timeline"))
 
 
+def research_extract(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The patient timeline without identifying data.  ``key`` keeps person IDs the same
+    from run to run; without one, a random key is used once and forgotten."""
+    from clinarc.plans import jobs
+
+    return jobs.research_extract(spark, root, _run_dir(spark, "research_extract"), key or secrets.token_hex(32))
+
+
 def patient_history(spark: SparkSession, root: str) -> DataFrame:
     """Demographic versions of every CSV patient over successive deliveries."""
     from clinarc.plans import jobs
