@@ -48,18 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> bool:
-    """Point ``DataFrame.checkpoint`` at ``spark.checkpoint.dir`` when only the
-    session setting is present.  Returns whether a checkpoint folder is usable."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        return False
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return True
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
