@@ -312,9 +312,9 @@ def medication_error_batch(spark: SparkSession, root: str, out: str, feeds: Feed
     return _save(spark, me.errors_per_1000_members(monthly, denom), f"{out}/errors_per_1000_members")
 
 
-def kpi_scorecard(spark: SparkSession, root: str, out: str) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, root: str, out: str, feeds: Feeds | None = None) -> DataFrame:
     """All five KPI marts from shared inputs, then the scorecard over them (returned)."""
-    f = Feeds(spark, root)
+    f = feeds or Feeds(spark, root)
     immunization_batch(spark, root, f"{out}/immunization", feeds=f)
     rows = scorecard.kpi_scorecard(
         readmission_batch(spark, root, f"{out}/readmission", feeds=f),

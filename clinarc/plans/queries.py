@@ -669,6 +669,13 @@ def coverage_refresh(spark: SparkSession, root: str) -> DataFrame:
     return coverage.take_in(f, {"csv_lines": f.raw("csv_patient_changes")}, base)
 
 
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, repeated rows and NULL cells of every table after one refresh of the whole warehouse."""
+    from clinarc.plans import warehouse
+
+    return warehouse.warehouse_refresh(spark, root, _run_dir(spark, "warehouse_refresh"))
+
+
 def crosswalk_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Master IDs of all stored crosswalks after another feed has arrived, with when each was created."""
     from clinarc.plans import jobs
