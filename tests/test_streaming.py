@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, hl7
+from clinarc.plans import queries
 from clinarc.sources.landing import CCDA_DOCUMENTS_SCHEMA, CSV_LINES_SCHEMA, HL7_LINES_SCHEMA
 from clinarc.streaming import ingest, refresh
 
@@ -140,3 +141,15 @@ def test_gold_marts_follow_their_own_feeds(spark, scratch):
     assert run(1) == []
     assert run(12) == ["shots"]  # nothing new arrived; the held-back lines are due
     assert run(30) == []
+
+
+def _as_folders(spark, root, folder, names):
+    """Copies of landed tables, each a folder of two Parquet files."""
+    for name in names:
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_ccda_table_stored_as_a_folder(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    _as_folders(spark, root, scratch, ["ccda_documents"])
+    _same(queries.ccda_stream_ingest(spark, scratch), queries.ccda_manifest(spark, root))
