@@ -153,3 +153,9 @@ def test_ccda_table_stored_as_a_folder(spark, data_root, scratch):
     root = f"{data_root}/sf0.001"
     _as_folders(spark, root, scratch, ["ccda_documents"])
     _same(queries.ccda_stream_ingest(spark, scratch), queries.ccda_manifest(spark, root))
+
+
+def test_hl7_table_stored_as_a_folder(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    _as_folders(spark, root, scratch, ["hl7_lines"])
+    _same(queries.hl7_stream_ingest(spark, scratch), queries.hl7_message_index(spark, root))
