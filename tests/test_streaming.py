@@ -159,3 +159,16 @@ def test_hl7_table_stored_as_a_folder(spark, data_root, scratch):
     root = f"{data_root}/sf0.001"
     _as_folders(spark, root, scratch, ["hl7_lines"])
     _same(queries.hl7_stream_ingest(spark, scratch), queries.hl7_message_index(spark, root))
+
+
+def test_followup_tables_stored_as_folders(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    _as_folders(spark, root, scratch, ["hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines"])
+    _same(queries.silver_followup_stream(spark, scratch), queries.discharge_notifications(spark, root))
+
+
+def test_gold_marts_are_built_from_tables_stored_as_folders(spark, data_root, scratch, monkeypatch):
+    marts = {"visits": (lambda *_: None, dt.timedelta(minutes=10), ("hl7_lines",))}
+    monkeypatch.setattr(refresh, "GOLD_MARTS", marts)
+    _as_folders(spark, f"{data_root}/sf0.001", scratch, ["hl7_lines", "ccda_documents", "csv_lines", "csv_master_lines"])
+    assert [r["mart"] for r in queries.gold_refresh_stream(spark, scratch).collect()] == ["visits"]
