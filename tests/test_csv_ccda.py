@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinarc.operators import ccda, csv_bronze
-from clinarc.operators.ccda_parse import parse_document
+from clinarc.operators.ccda_parse import parse_batches, parse_document
 
 HEADER = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
 
@@ -156,3 +156,14 @@ def test_cells_of_any_length(spark, line):
     got = spark.createDataFrame([(line,)], "line string").select(csv_bronze.csv_cells(F.col("line")).alias("c")).first().c
     expected = ['"open quote', " b"] if "open" in line else next(csv.reader([line]))
     assert got[-len(expected):] == expected
+
+
+def test_large_documents_are_parsed_a_few_at_a_time():
+    """Made-up documents of 1 MB: a slice holds as many as its limit of bytes allows."""
+    import pyarrow as pa
+
+    docs = [f"<x>{i}{'a' * (1 << 20)}</x>" for i in range(8)]
+    batch = pa.RecordBatch.from_pydict({"file_name": [str(i) for i in range(8)], "doc": docs, "load_ts": pa.nulls(8, pa.timestamp("us"))})
+    parsed = list(parse_batches(iter([batch]), slice_bytes=1 << 21))
+    assert max(b.num_rows for b in parsed) <= 2
+    assert [r["file_name"] for b in parsed for r in b.to_pylist()] == [str(i) for i in range(8)]
