@@ -22,6 +22,10 @@ from clinarc.llm.tokens import load
 # a text can be cut there.  Texts with other uses of blanks are aligned in one piece.
 _UNCUT = r"^( |$)| ([\s\x{85}\p{Z}]|$)|\v"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
+# Bytes of distinct text aligned at once, and parts of documents put together at once.
+# Each takes many times its size in memory; neither changes a result.
+_ALIGNED_BYTES = 1 << 19
+_JOINED_PARTS = 1 << 17
 
 
 class Csr(NamedTuple):
@@ -120,10 +124,40 @@ def _align(words: pa.Array, texts: pa.Array, ranks: str, pieces: str) -> _Parts:
     texts = _joined(pc.binary_join_element_wise(*sides, "|"), group_starts, ";")
     linked = a[row] << 32 | b[column]
     pairs, _ = _runs(np.sort(linked))
-    links = pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pa.array(np.searchsorted(pairs, linked)))
+    links = pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pa.array(np.searchsorted(pairs, linked), pa.int32()))
     return _Parts(counts, texts, links, pairs, ok)
 
 
+def _spans(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut a row of items into spans of about ``most`` in size; only a single item can be much larger."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(ends, most + (ends[start - 1] if start else 0), "right")))
+        yield start, end
+        start = end
+
+
+def _align_all(words: pa.Array, texts: pa.Array, ranks: str, pieces: str) -> _Parts:
+    """:func:`_align` for any number of parts, a bounded number of bytes at a time."""
+    sizes = np.concatenate([pc.binary_length(x).to_numpy(zero_copy_only=False) for x in (words, texts)]) + 1
+    n = len(words)
+    found = [
+        _align(words[min(i, n) : min(j, n)], texts[max(i - n, 0) : max(j - n, 0)], ranks, pieces)
+        for i, j in _spans(sizes, _ALIGNED_BYTES)
+    ]
+    if len(found) < 2:
+        return found[0] if found else _align(words, texts, ranks, pieces)
+    pairs = np.unique(np.concatenate([part.pairs for part in found]))
+    links = [
+        pa.ListArray.from_arrays(part.links.offsets, pa.array(np.searchsorted(pairs, part.pairs)[part.links.values.to_numpy()], pa.int32()))
+        for part in found
+    ]
+    return _Parts(
+        np.concatenate([part.counts for part in found]), pa.concat_arrays([part.groups for part in found]),
+        pa.concat_arrays(links), pairs, np.concatenate([part.ok for part in found]))
+
+
 def _joined(texts: pa.Array, starts: np.ndarray, sign: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), texts), sign)
 
@@ -144,31 +178,42 @@ def align(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_documents(batch.column("text"), ranks, pieces)], names)
+            start = 0
+            for found in _documents(batch.column("text"), ranks, pieces):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(found[0])), *found], names)
+                start += len(found[0])
 
     names = ["doc_id", *_COUNTS, "groups", "links"]
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in _COUNTS)}, groups string, links array<struct<a:int,b:int,n:int>>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _documents(texts: pa.Array, ranks: str, pieces: str) -> list[pa.Array]:
+def _documents(texts: pa.Array, ranks: str, pieces: str) -> Iterator[list[pa.Array]]:
+    """Result columns of all ``texts`` in order, some documents at a time."""
     texts = texts.cast(pa.string()).fill_null("")
     uncut = pc.match_substring_regex(texts, _UNCUT).to_numpy(zero_copy_only=False)
     split = pc.split_pattern(texts, " ")
     size = np.where(uncut, 1, pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    starts = np.cumsum([0, *size])
     words, whole = split.filter(pa.array(~uncut)).flatten().dictionary_encode(), texts.filter(pa.array(uncut))
-    which = np.empty(starts[-1], np.int64)
+    which = np.empty(size.sum(), np.int64)
     which[~np.repeat(uncut, size)] = words.indices.to_numpy()
     which[np.repeat(uncut, size)] = len(words.dictionary) + np.arange(len(whole))
-    known = _align(words.dictionary, whole, ranks, pieces)
+    known = _align_all(words.dictionary, whole, ranks, pieces)
+    del split, words, whole
+    starts = np.cumsum([0, *size])
+    for i, j in _spans(size, _JOINED_PARTS):
+        yield _put_together(which[starts[i] : starts[j]], size[i:j], known)
+
 
+def _put_together(which: np.ndarray, size: np.ndarray, known: _Parts) -> list[pa.Array]:
+    """Result columns of documents that consist of the next ``size`` parts of ``which`` each."""
+    starts = np.cumsum([0, *size])
     fits = np.logical_and.reduceat(known.ok[which], starts[:-1])
     kept = np.repeat(fits, size)
     which, size = which[kept], np.where(fits, size, 0)
     starts = np.cumsum([0, *size])
-    doc = np.repeat(np.arange(len(texts)), size)
-    totals = [np.bincount(doc, known.counts[which, k], len(texts)).astype(np.int64) for k in range(len(_COUNTS))]
+    doc = np.repeat(np.arange(len(size)), size)
+    totals = [np.bincount(doc, known.counts[which, k], len(size)).astype(np.int64) for k in range(len(_COUNTS))]
     groups = _joined(known.groups.take(pa.array(which)), starts, ";")
 
     links = known.links.take(pa.array(which))
@@ -176,7 +221,7 @@ def _documents(texts: pa.Array, ranks: str, pieces: str) -> list[pa.Array]:
     at, pair = found >> 32, known.pairs[found & 0xFFFFFFFF]
     fields = [pa.array(v, pa.int32()) for v in (pair >> 32, pair & 0xFFFFFFFF, n)]
     rows = pa.StructArray.from_arrays(fields, ["a", "b", "n"])
-    linked = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.arange(len(texts) + 1)), pa.int32()), rows)
+    linked = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.arange(len(size) + 1)), pa.int32()), rows)
     return [*map(pa.array, totals), groups, linked]
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,6 +82,17 @@ def test_alignment_equals_a_walk_over_both_token_lists(docs):
     assert Counter(map(tuple, found.collect())) == wanted
 
 
+def test_alignment_works_on_a_bounded_number_of_bytes(monkeypatch):
+    sizes, product = [], alignment.row_products
+    monkeypatch.setattr(alignment, "row_products", lambda left, right: sizes.append(len(left.columns)) or product(left, right))
+    # Made-up words that are nearly all distinct, 3 MB of them, and a document of one long word.
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(900)) for _ in range(300)] + ["ab" * 5000]
+    found = list(alignment._documents(pa.array(texts), default_tokenizer(), _file("piece_bpe_32k.model")))
+    assert max(sizes) < 1 << 20 and sum(sizes) > 3 << 20
+    assert sum(len(columns[0]) for columns in found) == len(texts)
+
+
 def test_sparse_product_equals_dense():
     rng = np.random.default_rng(0)
     left, right = rng.random((7, 9)) < 0.3, rng.random((9, 5)) < 0.3
