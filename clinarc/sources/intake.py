@@ -19,10 +19,10 @@ FORMATS = ("csv", "pipe", "json", "parquet")
 _SOURCE = ("format", "src_filename", "src_row_number", "content")
 
 
-def _object_cells(line: Column, entity: str) -> Column:
-    """The cells of a JSON object in column order, then its ``extra`` ones; NULL for anything else."""
-    found = F.from_json(line, "map<string,string>")
-    names = F.transform(F.map_keys(found), F.lower)
+def _object_cells(found: Column, names: Column, entity: str) -> Column:
+    """The cells of a JSON object in column order, then its ``extra`` ones; NULL for anything else.
+
+    ``found`` is the object as a map and ``names`` holds its keys in lower case."""
 
     def value(name: str) -> Column:
         return F.get(F.map_values(found), F.array_position(names, name).cast("int") - 1)
@@ -35,7 +35,11 @@ def text_rows(lines: DataFrame, entity: str) -> DataFrame:
     """Data rows of an entity's text files as cells; ``lines`` as :func:`land_lines` returns them."""
     rows = lines.where((F.col("entity") == entity) & (F.trim("line") != "") & ((F.col("format") == "json") | (F.col("row_number") > 1)))
     kind, line = F.col("format"), F.col("line")
-    cells = F.when(kind == "csv", csv_cells(line)).when(kind == "pipe", csv_cells(line, "|")).when(kind == "json", _object_cells(line, entity))
+    # Columns of their own, so that an object is parsed once and not for each of its cells.
+    rows = rows.withColumn("_object", F.when(kind == "json", F.from_json(line, "map<string,string>")))
+    rows = rows.withColumn("_names", F.transform(F.map_keys("_object"), F.lower))
+    cells = F.when(kind == "csv", csv_cells(line)).when(kind == "pipe", csv_cells(line, "|")).when(
+        kind == "json", _object_cells(F.col("_object"), F.col("_names"), entity))
     return rows.select("format", F.col("filename").alias("src_filename"), F.col("row_number").alias("src_row_number"), line.alias("content"), cells.alias("cells"))
 
 

@@ -26,6 +26,21 @@ def test_line_numbers_of_a_file_read_by_many_tasks(spark, scratch):
         assert [(r["row_number"], r["line"]) for r in rows] == list(enumerate(texts, 1))
 
 
+def test_reading_one_entity_repeats_no_work(spark, scratch):
+    # Made-up objects of two entities.
+    for entity in ("supplies", "claims"):
+        folder = f"{scratch}/in/format=json/entity={entity}"
+        os.makedirs(folder)
+        with open(f"{folder}/{entity}.txt", "w") as file:
+            file.write('{"ID": "1", "CODE": "7"}\n')
+    rows = intake.text_rows(land_lines(spark, f"{scratch}/in", f"{scratch}/out"), "claims")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The lines of all entities aren't counted again, and an object is parsed once, not once a cell.
+    assert "Window" not in plan and "Aggregate" not in plan
+    assert plan.count("from_json(MapType") == 1
+    assert [r["cells"][0] for r in rows.collect()] == ["1"]
+
+
 def test_four_formats_of_supplies(spark, scratch):
     """Made-up supplies with one good row, a short one and four that don't fit, in each format."""
     header = ["DATE", "PATIENT", "ENCOUNTER", "CODE", "DESCRIPTION", "QUANTITY"]
