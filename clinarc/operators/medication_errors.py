@@ -179,7 +179,9 @@ def errors_with_encounter(errors: DataFrame, enc_union: DataFrame, hours: int =
         F.col("mpi_id").alias("_pk"), F.col("encounter_id").alias("_eid"), F.col("admit_ts").alias("_admit"),
         (F.col("admit_ts") - span).alias("_lo"),
         (F.coalesce(F.col("discharge_ts"), F.col("admit_ts")) + span).alias("_hi"),
-    ).where(F.col("_hi") >= F.col("_lo")).distinct()
+    ).where(F.col("_hi") >= F.col("_lo"))
+    # Few patients have an error; only their encounters need blocks.
+    e = e.join(errors.select(F.col("patient_key").alias("_pk")).distinct(), "_pk", "left_semi").distinct()
     e = e.withColumn("_block", F.explode(day_blocks(epoch_day(F.col("_lo")), epoch_day(F.col("_hi")))))
     err = errors.withColumn("_block", F.explode_outer(blocks_of_day(epoch_day(F.col("incident_ts")))))
     j = err.join(e, (err["patient_key"] == e["_pk"]) & (err["_block"] == e["_block"])

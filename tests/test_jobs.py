@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from clinarc.plans import jobs
+from clinarc.plans.feeds import Feeds, SharedFeeds
 
 
 def _rows(spark, path):
@@ -31,3 +32,14 @@ def test_crosswalk_snapshots_keep_created_at(spark, data_root, scratch):
     v1 = spark.read.parquet(p1["facility_crosswalk"]).collect()
     assert v1 and all(r.created_at == t0 and r.updated_at == t1 for r in v1)
     assert jobs.read_snapshot(spark, f"{out}/facility_crosswalk").count() == len(v1)
+
+
+def test_shared_inputs_are_stored_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    shared, plain = SharedFeeds(spark, root), Feeds(spark, root)
+    found = {n: getattr(shared, n) for n in ("encounter_union", "patient_lookup")}
+    found |= {"hl7_pv1": shared.pv1, "csv_encounters": shared.bronze("encounters")}
+    for name, rows in found.items():
+        assert all(f"/{name}-" in path for path in rows.inputFiles()), name
+    assert shared.bronze("encounters") is found["csv_encounters"]
+    assert sorted(map(str, found["encounter_union"].collect())) == sorted(map(str, plain.encounter_union.collect()))
