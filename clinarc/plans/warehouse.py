@@ -57,6 +57,10 @@ class StoredFeeds(Feeds):
     def ccda_parsed(self) -> DataFrame:
         return self.spark.read.parquet(f"{self._bronze}/ccda/_parsed")
 
+    def ccda_domain(self, domain: str) -> DataFrame:
+        stored = self.spark.read.parquet(f"{self._bronze}/ccda/domains/{domain}")
+        return stored.select("file_name", "patient_id", "document_id", *ccda.DOMAIN_COLUMNS[domain])
+
     @cached_property
     def patient_lookup(self) -> DataFrame:
         # Nearly every Silver table joins it.

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from clinarc.operators import quality
+from pyspark.sql import functions as F
+
+from clinarc.operators import ccda, quality
 from clinarc.plans import queries as q
 from clinarc.plans import warehouse
 
@@ -20,6 +22,14 @@ def test_stored_rows_tells_rows_apart(spark):
     assert sorted(map(tuple, got)) == [("same", 2, 1, 6), ("some", 5, 1, 7)]
 
 
+def test_stored_domains_are_read_not_derived_again(spark, scratch):
+    columns = ["file_name", "patient_id", "document_id", *ccda.DOMAIN_COLUMNS["procedures"]]
+    row = spark.range(1).select(*[F.lit(c).alias(c) for c in columns], F.lit("CCDA").alias("source_system"))
+    row.write.parquet(f"{scratch}/ccda/domains/procedures")  # no parsed documents beside it
+    stored = warehouse.StoredFeeds(spark, "unused", scratch).ccda_domain("procedures")
+    assert [tuple(r) for r in stored.collect()] == [tuple(columns)]
+
+
 def test_warehouse_refresh(spark, data_root, scratch):
     root = f"{data_root}/sf0.001"
     report = {r["table_name"]: tuple(r)[2:] for r in warehouse.warehouse_refresh(spark, root, scratch).collect()}
